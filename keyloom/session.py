@@ -23,7 +23,8 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", app_name: str = "keyloom", **conf: str) -> SparkSession:
     """A session with the recommended settings; extra settings override them."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for k, v in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
+    for k, v in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false",
+                 **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
