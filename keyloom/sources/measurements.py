@@ -56,8 +56,26 @@ def parse_measurements(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -
 
 
 def valid_measurements(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """Lines with at least three fields and a numeric third field."""
-    return parse_measurements(lines, keep).where(F.col("reason").isin(*VALUE_CLASSES))
+    """Lines with at least three fields and a numeric third field.
+
+    Validity needs only the field count and the value, so the timestamp is
+    parsed only when a caller selects ``event_time``.
+    """
+    f = split_all(strip_cr(F.col("line")), ",")
+    parts = lines.select(*keep, f.alias("_f"))
+    value = to_double(F.get(F.col("_f"), 2))
+    return (
+        parts.where(F.size("_f") >= 3)
+        .select(*keep, "_f", value.alias("value"))
+        .where(F.col("value").isNotNull())
+        .select(
+            *keep,
+            F.get(F.col("_f"), 0).alias("station"),
+            F.get(F.col("_f"), 1).alias("category"),
+            "value",
+            to_local_timestamp(F.get(F.col("_f"), 3)).alias("event_time"),
+        )
+    )
 
 
 def malformed_measurements(lines: DataFrame) -> DataFrame:
