@@ -41,9 +41,10 @@ def reduce_side_join(spark: SparkSession, tables_dir: str, out: str | None = Non
                      overwrite: bool = False) -> DataFrame:
     """Reading lines joined to side lines on the text before the first comma.
 
-    Inner and many-to-many. The join shuffles both sides on the key; adaptive
-    execution splits the partition of a hot station and broadcasts the side
-    when it turns out small at run time.
+    Inner and many-to-many. The description side is counted and, within the
+    broadcast bound, sent to every task, so the reading lines are never
+    shuffled and a hot station costs nothing extra; beyond the bound both sides
+    shuffle on the key and adaptive execution splits a hot station's partition.
     """
     left_src = lines(spark, tables_dir, READINGS, ["line_id", "line"])
     right_src = lines(spark, tables_dir, SIDE, ["line_id", "line"])
@@ -51,7 +52,7 @@ def reduce_side_join(spark: SparkSession, tables_dir: str, out: str | None = Non
         F.col("line_id").alias("left_line_id"), "key", F.col("rest").alias("left_rest"))
     right = delimited.key_value(right_src).select(
         F.col("line_id").alias("right_line_id"), "key", F.col("rest").alias("right_rest"))
-    result = left.join(right, "key").select("left_line_id", "right_line_id", "key", "left_rest", "right_rest")
+    result = join_small(left, right, "key").select("left_line_id", "right_line_id", "key", "left_rest", "right_rest")
     malformed = None
     if out:
         malformed = delimited.key_value_malformed(left_src).withColumn("side", F.lit("left")).unionByName(
