@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.session import checkpoint_root
+
 
 def sum_count_average(df: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
     return df.groupBy(*keys).agg(
@@ -78,7 +80,62 @@ def histogram_median_stddev(hist: DataFrame, keys: list[str], value: str = "valu
     )
     return agg.select(
         *keys,
-        (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * 0.5).alias("median"),
+        (F.col("_lo") * 0.5 + F.col("_hi") * 0.5).alias("median"),
+        F.when(F.col("_n") > 1, F.sqrt(F.col("_m2") / (F.col("_n") - 1))).alias("stddev"),
+    )
+
+
+def bucketed_median_stddev(hist: DataFrame, keys: list[str], value: str = "value", freq: str = "freq",
+                           buckets: int | None = None) -> DataFrame:
+    """Exact median and sample deviation from (value, frequency) pairs, for hot groups.
+
+    No task needs all distinct values of a group. Value-range boundaries are
+    taken once from approximate quantiles of the distinct values (a bounded
+    list of literals); per (group, range) frequency totals then locate, with a
+    running sum over at most ``buckets`` rows per group, the range holding each
+    middle position, and only the distinct values of that range are ranked.
+    The deviation is the two-pass form around the group mean.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    spark = hist.sparkSession
+    checkpoint_root(spark)
+    # The histogram is read five times below; materialize it once.
+    hist = hist.checkpoint(eager=True)
+    b = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    probs = [i / b for i in range(1, b)]
+    cuts = sorted({c for c in hist.stat.approxQuantile(value, probs, 1.0 / (4 * b))
+                   if c == c and abs(c) != float("inf")})
+    splits = [float("-inf"), *cuts, float("inf")]
+    f = F.col(freq)
+    binned = Bucketizer(splits=splits, inputCol=value, outputCol="_b").transform(hist) if cuts else \
+        hist.withColumn("_b", F.lit(0.0))
+    per_bucket = binned.groupBy(*keys, "_b").agg(F.sum(f).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    placed = (per_bucket.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+              .withColumn("_n", F.sum("_c").over(whole)))
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.ceil((F.col("_n") + 1) / 2)
+
+    def holds(pos, start, count):
+        return (start < pos) & (pos <= start + count)
+
+    target = placed.where(holds(lo, F.col("_before"), F.col("_c")) | holds(hi, F.col("_before"), F.col("_c")))
+    values = binned.join(target.select(*keys, "_b", "_before", "_n"), [*keys, "_b"])
+    running = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = values.withColumn("_cum", F.col("_before") + F.sum(f).over(running))
+    prev = F.col("_cum") - f
+    mid = ranked.groupBy(*keys).agg(
+        F.max(F.when(holds(lo, prev, f), F.col(value))).alias("_lo"),
+        F.max(F.when(holds(hi, prev, f), F.col(value))).alias("_hi"),
+    )
+    moments = hist.groupBy(*keys).agg(F.sum(f).alias("_n"), (F.sum(f * F.col(value)) / F.sum(f)).alias("_mean"))
+    m2 = hist.join(moments, keys).groupBy(*keys).agg(
+        F.sum(f * F.pow(F.col(value) - F.col("_mean"), 2)).alias("_m2"), F.max("_n").alias("_n"))
+    return mid.join(m2, keys).select(
+        *keys,
+        (F.col("_lo") * 0.5 + F.col("_hi") * 0.5).alias("median"),
         F.when(F.col("_n") > 1, F.sqrt(F.col("_m2") / (F.col("_n") - 1))).alias("stddev"),
     )
 

@@ -85,9 +85,13 @@ def station_median_stddev(spark: SparkSession, tables_dir: str, out: str | None
 
 def histogram_median_stddev(spark: SparkSession, tables_dir: str, out: str | None = None,
                             overwrite: bool = False) -> DataFrame:
-    """Per station median and deviation computed from (value, frequency) pairs."""
+    """Per station median and deviation computed from (value, frequency) pairs.
+
+    The middle values are found range by range, so even a station holding a
+    large share of all lines never has all its distinct values in one task.
+    """
     hist = aggregates.value_histogram(_valid(spark, tables_dir), ["station"])
-    result = aggregates.histogram_median_stddev(hist, ["station"])
+    result = aggregates.bucketed_median_stddev(hist, ["station"])
     return publish(result, out, overwrite, malformed=_malformed(spark, tables_dir) if out else None)
 
 

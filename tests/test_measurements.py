@@ -24,14 +24,19 @@ def test_summaries_match_hand_results(spark):
 def test_histogram_form_equals_direct_form(spark):
     import random
     rnd = random.Random(7)
-    lines = [f"{rnd.choice(['a', 'b', 'c'])},1,{rnd.choice([1.5, 2.0, 2.0, -3.25, 1e7])}" for _ in range(500)]
+    lines = [f"{rnd.choice(['a', 'b', 'c'])},1,{rnd.choice([1.5, 2.0, 2.0, -3.25, 1e7, rnd.randint(-99, 99) / 4])}"
+             for _ in range(500)]
     valid = m.valid_measurements(line_table(spark, lines + ["z,1,4"]))
     direct = {r.station: (r.median, r.stddev) for r in aggregates.median_stddev(valid, ["station"]).collect()}
-    hist = aggregates.histogram_median_stddev(aggregates.value_histogram(valid, ["station"]), ["station"])
-    for r in hist.collect():
-        dm, ds = direct[r.station]
-        assert r.median == dm
-        assert (ds is None and r.stddev is None) or math.isclose(r.stddev, ds, rel_tol=1e-9)
+    h = aggregates.value_histogram(valid, ["station"])
+    for form in (aggregates.histogram_median_stddev(h, ["station"]),
+                 aggregates.bucketed_median_stddev(h, ["station"], buckets=3)):
+        rows = form.collect()
+        assert len(rows) == len(direct)
+        for r in rows:
+            dm, ds = direct[r.station]
+            assert r.median == dm
+            assert (ds is None and r.stddev is None) or math.isclose(r.stddev, ds, rel_tol=1e-9, abs_tol=1e-12)
 
 
 def test_reasons_are_first_defect(spark):
