@@ -86,7 +86,7 @@ def histogram_median_stddev(hist: DataFrame, keys: list[str], value: str = "valu
 
 
 def bucketed_median_stddev(hist: DataFrame, keys: list[str], value: str = "value", freq: str = "freq",
-                           buckets: int | None = None) -> DataFrame:
+                           buckets: int | None = None, with_stddev: bool = True) -> DataFrame:
     """Exact median and sample deviation from (value, frequency) pairs, for hot groups.
 
     No task needs all distinct values of a group. Value-range boundaries are
@@ -130,6 +130,9 @@ def bucketed_median_stddev(hist: DataFrame, keys: list[str], value: str = "value
         F.max(F.when(holds(lo, prev, f), F.col(value))).alias("_lo"),
         F.max(F.when(holds(hi, prev, f), F.col(value))).alias("_hi"),
     )
+    median = (F.col("_lo") * 0.5 + F.col("_hi") * 0.5).alias("median")
+    if not with_stddev:
+        return mid.select(*keys, median)
     moments = hist.groupBy(*keys).agg(F.sum(f).alias("_n"), (F.sum(f * F.col(value)) / F.sum(f)).alias("_mean"))
     m2 = hist.join(moments, keys).groupBy(*keys).agg(
         F.sum(f * F.pow(F.col(value) - F.col("_mean"), 2)).alias("_m2"), F.max("_n").alias("_n"))

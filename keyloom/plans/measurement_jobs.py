@@ -97,22 +97,33 @@ def histogram_median_stddev(spark: SparkSession, tables_dir: str, out: str | Non
 
 def measurement_summary(spark: SparkSession, tables_dir: str, out: str | None = None,
                         overwrite: bool = False) -> DataFrame:
-    """One report per station: n, total, average, min, max, exact median, deviation."""
+    """One report per station: n, total, average, min, max, exact median, deviation.
+
+    Mergeable summaries come from one partial aggregate; the median is found
+    range by range over (value, frequency) pairs so a hot station is split.
+    """
     v = F.col("value")
-    result = _valid(spark, tables_dir).groupBy("station").agg(
+    valid = _valid(spark, tables_dir)
+    sums = valid.groupBy("station").agg(
         F.count(v).alias("n"), F.sum(v).alias("total"), F.avg(v).alias("average"),
-        F.min(v).alias("min_value"), F.max(v).alias("max_value"),
-        F.median(v).alias("median"), F.stddev_samp(v).alias("stddev"),
+        F.min(v).alias("min_value"), F.max(v).alias("max_value"), F.stddev_samp(v).alias("stddev"),
     )
+    med = aggregates.bucketed_median_stddev(aggregates.value_histogram(valid, ["station"]), ["station"],
+                                            with_stddev=False)
+    result = sums.join(med, "station").select("station", "n", "total", "average", "min_value", "max_value",
+                                              "median", "stddev")
     return publish(result, out, overwrite, sinks.write_table,
                    malformed=_malformed(spark, tables_dir) if out else None)
 
 
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per (station, category): count, average and exact median."""
+    """Per (station, category): count, average and exact median (found range by range)."""
     v = F.col("value")
-    return _valid(spark, tables_dir).groupBy("station", "category").agg(
-        F.count(v).alias("n"), F.avg(v).alias("average"), F.median(v).alias("median"))
+    keys = ["station", "category"]
+    valid = _valid(spark, tables_dir)
+    sums = valid.groupBy(*keys).agg(F.count(v).alias("n"), F.avg(v).alias("average"))
+    med = aggregates.bucketed_median_stddev(aggregates.value_histogram(valid, keys), keys, with_stddev=False)
+    return sums.join(med, keys).select(*keys, "n", "average", "median")
 
 
 def malformed_line_report(spark: SparkSession, tables_dir: str, out: str | None = None,
