@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from keyloom.operators import bloom
-from keyloom.operators.joins import join_small
+from keyloom.operators.joins import DEFAULT_BROADCAST_ROWS
 from keyloom.plans.common import lines
-from keyloom.session import scratch_path
+from keyloom.session import checkpoint_root, scratch_path
 from keyloom.sources import delimited
 
 READINGS = "reading_lines"
@@ -52,9 +53,13 @@ def bloom_probe(spark: SparkSession, tables_dir: str, path: str | None = None,
 
 def bloom_semi_join(spark: SparkSession, tables_dir: str, p: float = FALSE_POSITIVE_RATE) -> DataFrame:
     """Reading lines whose key has a description line: Bloom pre-filter, then the exact semi-join."""
-    keys = _side_keys(spark, tables_dir)
+    checkpoint_root(spark)
+    # The member keys are read for the filter and again for the exact step.
+    keys = _side_keys(spark, tables_dir).checkpoint(eager=True)
     bits, n, m, k = bloom.build(keys, "key", p)
     maybe = bloom.might_contain(_reading_keys(spark, tables_dir), "key", bits, m, k)
-    return join_small(maybe, keys, "key", "left_semi").select("line_id", "key")
+    # n counts the distinct member keys, so it bounds the side to broadcast.
+    members = F.broadcast(keys) if n <= DEFAULT_BROADCAST_ROWS else keys
+    return maybe.join(members, "key", "left_semi").select("line_id", "key")
 
 
