@@ -1,0 +1,19 @@
+"""Helpers shared by the corpus operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from keyloom.session import scratch_path
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared working folder and read it back.
+
+    This cuts the lineage and survives lost executors: later stages read the
+    files instead of repeating the work, and values that depend on the row order
+    (such as ``monotonically_increasing_id``) stay fixed from here on.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
