@@ -19,7 +19,7 @@ import zlib
 
 import numpy as np
 
-MAX_LANES = 2048
+MAX_LANES = 4096
 MIN_LANE_IDS = 64
 CONTEXT_SLOTS = 1 << 18
 CONFIDENCES = 8
@@ -35,7 +35,7 @@ class _Model:
     def __init__(self, alphabet: int, lanes: int, steps: int) -> None:
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         # An entry is the predicted id times CONFIDENCES, plus the confidence.
-        self.order_1, self.order_2 = np.zeros(alphabet, np.int64), np.zeros(CONTEXT_SLOTS, np.int64)
+        self.order_1, self.order_2 = np.zeros(alphabet, np.int32), np.zeros(CONTEXT_SLOTS, np.int32)
         self.counts = np.zeros(alphabet, np.int64)
         self.outcomes = np.ones((2 * CONFIDENCES**2, 3), np.int64)
         self.seen_ids, self.seen_outcomes = np.empty((steps, lanes), np.int64), np.empty((steps, lanes), np.int64)
@@ -182,7 +182,7 @@ def decode_block(block: bytes) -> np.ndarray:
         kind = (place >= model.first_end[model.trust]).astype(np.int64) + (place >= model.second_end[model.trust])
         outcome = kind + 3 * model.trust
         take(everywhere, model.outcome_starts[outcome], model.outcome_widths[outcome], unit)
-        row = np.where(kind == ORDER_2, model.id_2, model.id_1)
+        row = np.where(kind == ORDER_2, model.id_2, model.id_1).astype(np.int64)
         others = np.flatnonzero(kind == ORDER_0)
         unit = size[others] >> np.uint64(ID_BITS)
         ids = model.id_of(np.minimum(code[others] // unit, np.uint64((1 << ID_BITS) - 1)).astype(np.int64))
