@@ -83,9 +83,11 @@ def linked_codes(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs (``a`` < ``b``) of distinct codes that differ in 1 to ``max_bits`` bits."""
     variants = _variants(codes, _segments(max_bits))
     a, b = variants.alias("a"), variants.alias("b")
-    distance = F.bit_count(F.col("a.code").bitwiseXOR(F.col("b.code")))
+    differing = F.col("a.code").bitwiseXOR(F.col("b.code"))
+    # Equal segments agree in every variant; they count where the first bit is left out.
+    once = (F.getbit(differing, F.col("a.gap")) == 1) | F.col("a.gap").isin([lo for lo, _ in _segments(max_bits)])
     return (a.join(b, (F.col("a.gap") == F.col("b.gap")) & (F.col("a.rest") == F.col("b.rest"))
-                   & (F.col("a.code") < F.col("b.code")) & (distance <= max_bits))
+                   & (F.col("a.code") < F.col("b.code")) & once & (F.bit_count(differing) <= max_bits))
             .select(F.col("a.code").alias("a"), F.col("b.code").alias("b")).distinct())
 
 
