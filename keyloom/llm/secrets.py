@@ -98,28 +98,31 @@ def secret_spans(text: Column) -> Column:
     return F.struct(known.alias("known"), random.alias("random"))
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``secrets``, the spans found in ``text_col``, to every row; all other columns stay.
+def find_secrets(docs: DataFrame, text_col: str = "text", into: str = "secrets") -> DataFrame:
+    """Add the spans found in ``text_col`` as the column ``into``; all other columns stay.
 
     A null text has none. An ``entropy`` span that overlaps a span of another kind
     is left out, since the secret is already known.
     """
-    found = docs.withColumn("secrets", secret_spans(F.coalesce(F.col(text_col), F.lit(""))))
-    new = F.filter("secrets.random", lambda r: ~F.exists("secrets.known", lambda k: (k["start"] < r["stop"]) & (r["start"] < k["stop"])))
-    return found.withColumn("secrets", F.array_sort(F.concat("secrets.known", new)))
+    found = docs.withColumn(into, secret_spans(F.coalesce(F.col(text_col), F.lit(""))))
+    known, random = F.col(into)["known"], F.col(into)["random"]
+    new = F.filter(random, lambda r: ~F.exists(known, lambda k: (k["start"] < r["stop"]) & (r["start"] < k["stop"])))
+    return found.withColumn(into, F.array_sort(F.concat(known, new)))
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Replace every secret by ``[SECRET]``; overlapping ones together by a single mark. Other text and columns stay."""
+    text, spans = F.col(text_col), "found secret spans"
+
     def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        between = F.substring(F.col(text_col), state["at"] + 1, span["start"] - state["at"])
+        between = F.substring(text, state["at"].cast("int") + 1, (span["start"] - state["at"]).cast("int"))
         return F.struct(F.greatest(state["at"], span["stop"]).alias("at"),
-                        F.when(fresh, F.concat(state["out"], between, F.lit("[SECRET]"))).otherwise(state["out"]).alias("out"))
+                        F.when(span["start"] >= state["at"], F.concat(state["out"], between, F.lit("[SECRET]")))
+                        .otherwise(state["out"]).alias("out"))
 
     first = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("secrets", first, step, lambda s: F.concat(s["out"], F.substring(F.col(text_col), s["at"] + 1, F.char_length(F.col(text_col)))))
-    return find_secrets(docs, text_col).withColumn(text_col, F.when(F.size("secrets") > 0, clean).otherwise(F.col(text_col))).drop("secrets")
+    clean = F.aggregate(spans, first, step, lambda s: F.concat(s["out"], F.substring(text, s["at"].cast("int") + 1, F.char_length(text))))
+    return find_secrets(docs, text_col, spans).withColumn(text_col, F.when(F.size(spans) > 0, clean).otherwise(text)).drop(spans)
 
 
 def secret_report(docs: DataFrame, text_col: str = "text") -> DataFrame:
