@@ -1,18 +1,19 @@
 """Numeric summaries per group: sums, extremes, exact and approximate medians.
 
 Sum, count, min, max and the sample deviation merge partial results, so a hot
-group is reduced on the map side. Exact medians come in two forms that must
-agree: the direct percentile aggregate, and a histogram form that first
-collapses each group to (value, frequency) pairs and then finds the middle
-positions with a running sum.
+group is reduced on the map side. For exact medians each group is first collapsed
+to (value, frequency) pairs, and the middle positions are then found range by range.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.session import checkpoint_root
+from keyloom.session import materialize
 
 
 def sum_count_average(df: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
@@ -31,116 +32,53 @@ def min_max_count(df: DataFrame, keys: list[str], value: str = "value") -> DataF
     )
 
 
-def median_stddev(df: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
-    """Exact median (mean of the middle two for even n) and sample deviation.
-
-    The percentile aggregate keeps a map of distinct values to counts per group
-    and merges those maps across partial aggregates.
-    """
-    return df.groupBy(*keys).agg(
-        F.median(value).alias("median"),
-        F.stddev_samp(value).alias("stddev"),
-    )
-
-
 def value_histogram(df: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
     """(keys, value, freq): each group's distinct values with their frequency."""
     return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("freq"))
 
 
-def histogram_median_stddev(hist: DataFrame, keys: list[str], value: str = "value",
-                            freq: str = "freq") -> DataFrame:
-    """Exact median and sample deviation from (value, frequency) pairs.
+def ranged_summary(hist: DataFrame, keys: list[str], value: str = "value", freq: str = "freq",
+                   buckets: int | None = None) -> DataFrame:
+    """Full summary per group from (value, frequency) pairs, exact median included.
 
-    One window pass per group gives the running frequency, the group size and
-    the weighted mean; the middle positions (n+1)/2 rounded down and up are the
-    values whose running-frequency interval contains them. The deviation is
-    the two-pass form sqrt(sum f (x - mean)^2 / (n - 1)), NULL when n = 1.
+    Returns the keys, ``n``, ``total``, ``average``, ``min_value``, ``max_value``, ``median``
+    (mean of the middle two for even n) and ``stddev`` (sample deviation, NULL for
+    n = 1). No task needs all distinct values of a group: value-range boundaries are
+    taken once from approximate quantiles of the distinct values (a bounded list);
+    per (group, range) totals locate, with a running sum over at most ``buckets`` rows
+    per group, the range that holds each middle position, and only the distinct values
+    of that range are ranked. The deviation is the two-pass form around the mean.
     """
-    whole = Window.partitionBy(*keys)
-    running = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    f = F.col(freq)
-    w = (
-        hist.withColumn("_cum", F.sum(f).over(running))
-        .withColumn("_n", F.sum(f).over(whole))
-        .withColumn("_mean", F.sum(f * F.col(value)).over(whole) / F.col("_n"))
-    )
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    prev = F.col("_cum") - f
-
-    def holds(pos):
-        return (prev < pos) & (pos <= F.col("_cum"))
-
-    agg = w.groupBy(*keys).agg(
-        F.max(F.when(holds(lo), F.col(value))).alias("_lo"),
-        F.max(F.when(holds(hi), F.col(value))).alias("_hi"),
-        F.sum(f * F.pow(F.col(value) - F.col("_mean"), 2)).alias("_m2"),
-        F.max("_n").alias("_n"),
-    )
-    return agg.select(
-        *keys,
-        (F.col("_lo") * 0.5 + F.col("_hi") * 0.5).alias("median"),
-        F.when(F.col("_n") > 1, F.sqrt(F.col("_m2") / (F.col("_n") - 1))).alias("stddev"),
-    )
-
-
-def bucketed_median_stddev(hist: DataFrame, keys: list[str], value: str = "value", freq: str = "freq",
-                           buckets: int | None = None, with_stddev: bool = True) -> DataFrame:
-    """Exact median and sample deviation from (value, frequency) pairs, for hot groups.
-
-    No task needs all distinct values of a group. Value-range boundaries are
-    taken once from approximate quantiles of the distinct values (a bounded
-    list of literals); per (group, range) frequency totals then locate, with a
-    running sum over at most ``buckets`` rows per group, the range holding each
-    middle position, and only the distinct values of that range are ranked.
-    The deviation is the two-pass form around the group mean.
-    """
-    from pyspark.ml.feature import Bucketizer
-
     spark = hist.sparkSession
-    checkpoint_root(spark)
-    # The histogram is read five times below; materialize it once.
-    hist = hist.checkpoint(eager=True)
+    hist = materialize(hist, "histogram")
     b = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    probs = [i / b for i in range(1, b)]
-    cuts = sorted({c for c in hist.stat.approxQuantile(value, probs, 1.0 / (4 * b))
-                   if c == c and abs(c) != float("inf")})
+    cuts = sorted({c for c in hist.stat.approxQuantile(value, [i / b for i in range(1, b)], 1.0 / (4 * b)) if math.isfinite(c)})
     splits = [float("-inf"), *cuts, float("inf")]
-    f = F.col(freq)
-    binned = Bucketizer(splits=splits, inputCol=value, outputCol="_b").transform(hist) if cuts else \
-        hist.withColumn("_b", F.lit(0.0))
-    per_bucket = binned.groupBy(*keys, "_b").agg(F.sum(f).alias("_c"))
+    f, v = F.col(freq), F.col(value)
+    binned = Bucketizer(splits=splits, inputCol=value, outputCol="_b").transform(hist) if cuts else hist.withColumn("_b", F.lit(0.0))
+    ranges = binned.groupBy(*keys, "_b").agg(
+        F.sum(f).alias("_c"), F.sum(f * v).alias("_s"), F.min(v).alias("_min"), F.max(v).alias("_max"))
+    ranges = materialize(ranges, "ranges")
+    moments = ranges.groupBy(*keys).agg(
+        F.sum("_c").alias("n"), F.sum("_s").alias("total"), (F.sum("_s") / F.sum("_c")).alias("average"),
+        F.min("_min").alias("min_value"), F.max("_max").alias("max_value"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    placed = (per_bucket.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-              .withColumn("_n", F.sum("_c").over(whole)))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
+    placed = (ranges.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+              .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))))
+    lo, hi = F.floor((F.col("_n") + 1) / 2), F.ceil((F.col("_n") + 1) / 2)
 
-    def holds(pos, start, count):
-        return (start < pos) & (pos <= start + count)
+    def holds(position, start, count):
+        return (start < position) & (position <= start + count)
 
-    target = placed.where(holds(lo, F.col("_before"), F.col("_c")) | holds(hi, F.col("_before"), F.col("_c")))
-    values = binned.join(target.select(*keys, "_b", "_before", "_n"), [*keys, "_b"])
+    middle = placed.where(holds(lo, F.col("_before"), F.col("_c")) | holds(hi, F.col("_before"), F.col("_c")))
+    values = binned.join(middle.select(*keys, "_b", "_before", "_n"), [*keys, "_b"])
     running = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = values.withColumn("_cum", F.col("_before") + F.sum(f).over(running))
-    prev = F.col("_cum") - f
-    mid = ranked.groupBy(*keys).agg(
-        F.max(F.when(holds(lo, prev, f), F.col(value))).alias("_lo"),
-        F.max(F.when(holds(hi, prev, f), F.col(value))).alias("_hi"),
-    )
-    median = (F.col("_lo") * 0.5 + F.col("_hi") * 0.5).alias("median")
-    if not with_stddev:
-        return mid.select(*keys, median)
-    moments = hist.groupBy(*keys).agg(F.sum(f).alias("_n"), (F.sum(f * F.col(value)) / F.sum(f)).alias("_mean"))
-    m2 = hist.join(moments, keys).groupBy(*keys).agg(
-        F.sum(f * F.pow(F.col(value) - F.col("_mean"), 2)).alias("_m2"), F.max("_n").alias("_n"))
-    return mid.join(m2, keys).select(
-        *keys,
-        (F.col("_lo") * 0.5 + F.col("_hi") * 0.5).alias("median"),
-        F.when(F.col("_n") > 1, F.sqrt(F.col("_m2") / (F.col("_n") - 1))).alias("stddev"),
-    )
+    start = F.col("_before") + F.sum(f).over(running) - f
+    medians = values.withColumn("_start", start).groupBy(*keys).agg(
+        (F.max(F.when(holds(lo, F.col("_start"), f), v)) * 0.5 + F.max(F.when(holds(hi, F.col("_start"), f), v)) * 0.5).alias("median"))
+    spread = (hist.join(moments.select(*keys, "n", "average"), keys).groupBy(*keys)
+              .agg(F.sqrt(F.sum(f * F.pow(v - F.col("average"), 2)) / F.nullif(F.max("n") - 1, F.lit(0))).alias("stddev")))
+    return moments.join(medians, keys).join(spread, keys)
 
 
 def approx_median(df: DataFrame, keys: list[str], value: str = "value", accuracy: int = 10000) -> DataFrame:

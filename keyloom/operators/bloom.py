@@ -1,15 +1,13 @@
 """Bloom filters built and probed with DataFrame operations.
 
 Sizing: m = floor(-n ln p / (ln 2)^2) bits and k = round(m / n ln 2) hashes
-(halves up), both at least 1. Positions use double hashing of two 64-bit
-xxHash values, h1 + i * h2 mod m for i < k. The bitmap is a table of
-(word, bits) rows, one per 64-bit word with a set bit, built by OR-ing bits
-per word in a grouped aggregate; it is stored with n, m and k.
-
-Probing ships the bitmap to every task as a literal array when it has at most
-``MAX_LITERAL_WORDS`` words, so the large side is filtered where it lies, with
-no shuffle. A larger bitmap is probed by joining each probe position to its
-word instead.
+(halves up), both at least 1. The m bits are divided into blocks, and a key sets
+all its k bits in one block, chosen by its hash. Positions in the block use double
+hashing of two 64-bit xxHash values. The filter is a table with one row per block
+(its 64-bit words by number); it is stored with n, m and k.
+
+Probing is one join on the block number at any size: Spark sends a small filter to
+every task, and shuffles both sides for a large one.
 """
 
 from __future__ import annotations
@@ -19,8 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Bitmaps up to this many 64-bit words (8 MiB) are shipped whole to tasks.
-MAX_LITERAL_WORDS = 1 << 20
+# Bits per block; large enough that blocks fill evenly.
+BLOCK_BITS = 4096
 
 
 def sizing(n: int, p: float) -> tuple[int, int]:
@@ -32,25 +30,34 @@ def sizing(n: int, p: float) -> tuple[int, int]:
     return m, k
 
 
+def _blocks(m: int) -> int:
+    return max(1, m // BLOCK_BITS)
+
+
+def block_of(key: Column, m: int) -> Column:
+    """Number of the block that holds the bits of ``key``."""
+    return F.pmod(F.xxhash64(key), F.lit(_blocks(m))).cast("int")
+
+
 def positions(key: Column, m: int, k: int) -> Column:
-    """Array of the ``k`` bit positions of ``key``."""
-    mm = F.lit(m).cast("bigint")
-    # Reduced modulo m first so that h1 + i * h2 stays far from 64-bit overflow.
-    h1 = F.pmod(F.xxhash64(key), mm)
-    h2 = F.pmod(F.xxhash64(F.lit(0x5BD1E995).cast("bigint"), key), mm)
-    return F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
-                       lambda i: F.pmod(h1 + i.cast("bigint") * h2, mm))
+    """Array of the ``k`` bit positions of ``key`` in its block."""
+    bits = F.lit(m // _blocks(m)).cast("bigint")
+    # Reduced first so that h1 + i * h2 stays far from 64-bit overflow.
+    h1 = F.pmod(F.xxhash64(F.lit(1), key), bits)
+    h2 = F.pmod(F.xxhash64(F.lit(2), key), bits)
+    return F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.pmod(h1 + i.cast("bigint") * h2, bits).cast("int"))
 
 
 def build(keys: DataFrame, key: str, p: float) -> tuple[DataFrame, int, int, int]:
-    """Bitmap rows (word, bits) over the distinct values of ``key``, and (n, m, k)."""
+    """Blocks (block, words) over the distinct values of ``key``, and (n, m, k)."""
     members = keys.select(F.col(key).cast("string").alias("key")).where(F.col("key").isNotNull()).distinct()
     n = members.count()
     m, k = sizing(n, p)
-    pos = members.select(F.explode(positions(F.col("key"), m, k)).alias("pos"))
-    bits = pos.groupBy((F.col("pos") / 64).cast("bigint").alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("pos") % 64).cast("int"))).alias("bits"))
-    return bits, n, m, k
+    bits = members.select(block_of(F.col("key"), m).alias("block"), F.explode(positions(F.col("key"), m, k)).alias("at"))
+    words = bits.groupBy("block", F.shiftright("at", 6).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("at") % 64)).alias("bits"))
+    blocks = words.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
+    return blocks, n, m, k
 
 
 def save(spark: SparkSession, bits: DataFrame, n: int, m: int, k: int, path: str, overwrite: bool = False) -> None:
@@ -64,21 +71,9 @@ def load(spark: SparkSession, path: str) -> tuple[DataFrame, int, int, int]:
     return spark.read.parquet(path + "/bits"), meta["n"], meta["m"], meta["k"]
 
 
-def might_contain(df: DataFrame, key: str, bits: DataFrame, m: int, k: int) -> DataFrame:
+def might_contain(df: DataFrame, key: str, blocks: DataFrame, m: int, k: int) -> DataFrame:
     """Rows of ``df`` whose ``key`` passes the filter (no false negatives)."""
-    words = (m + 63) // 64
-    kcol = F.col(key).cast("string")
-    if words <= MAX_LITERAL_WORDS:
-        table = [0] * words
-        for r in bits.collect():
-            table[r["word"]] = r["bits"]
-        arr = F.array(*[F.lit(v).cast("bigint") for v in table])
-        test = F.forall(positions(kcol, m, k), lambda q: (
-            F.call_function("shiftright", F.element_at(arr, (q / 64).cast("int") + 1), (q % 64).cast("int")) % 2 != 0))
-        return df.where(kcol.isNotNull() & test)
-    probe = df.withColumn("_probe_id", F.monotonically_increasing_id()).checkpoint(eager=True)
-    pos = probe.select("_probe_id", F.explode(positions(kcol, m, k)).alias("pos"))
-    hit = pos.join(bits, (pos["pos"] / 64).cast("bigint") == bits["word"]).where(
-        F.call_function("shiftright", F.col("bits"), (F.col("pos") % 64).cast("int")) % 2 != 0)
-    passed = hit.groupBy("_probe_id").agg(F.count(F.lit(1)).alias("_hits")).where(F.col("_hits") == k)
-    return probe.join(passed, "_probe_id", "left_semi").drop("_probe_id")
+    text = F.col(key).cast("string")
+    found = df.withColumn("_block", block_of(text, m)).join(blocks.withColumnRenamed("block", "_block"), "_block")
+    is_set = lambda at: F.getbit(F.coalesce(F.element_at("words", F.shiftright(at, 6)), F.lit(0).cast("bigint")), at % 64) == 1
+    return found.where(text.isNotNull() & F.forall(positions(text, m, k), is_set)).select(df.columns)

@@ -1,31 +1,10 @@
-"""Joins: size-checked broadcast joins, keyed lookups and the two-hop self-join."""
+"""The two-hop self-join of an edge list."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast by ``join_small``.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, not guessed)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(big: DataFrame, small: DataFrame, on: Column | str | list[str], how: str = "inner",
-               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join with ``small`` broadcast to every task when its size is within bounds.
-
-    The large side is then not shuffled. When ``small`` turns out larger than
-    ``max_rows`` the join falls back to a shuffle join, where adaptive execution
-    splits skewed partitions.
-    """
-    if fits_broadcast(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
 
 def two_hop(edges: DataFrame) -> DataFrame:
     """Grandchild, parent, grandparent paths over (line_id, child, parent) edges.

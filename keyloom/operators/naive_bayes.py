@@ -1,10 +1,11 @@
 """Multinomial naive Bayes text classification with add-one smoothing.
 
-Training counts tokens per class with partial aggregation. The model is a
-table of (label, token, log_prob): one prior row per label (token NULL) and
-one likelihood row per (label, training token), tokens never seen with a
-label included. Scoring joins each document's token counts to the model, so
-documents are scored in parallel and no document's tokens are gathered.
+Training counts tokens per class once, with partial aggregation; all figures of
+the model follow from those counts. The model is a table of (label, token,
+log_prob): one prior row per label (token NULL) and one likelihood row per
+(label, training token), tokens never seen with a label included. Scoring joins
+each document's token counts to the model, so documents are scored in parallel
+and no document's tokens are gathered.
 """
 
 from __future__ import annotations
@@ -12,23 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.joins import join_small
+from keyloom.session import materialize
 
-# Upper bound on the number of classes; labels travel to tasks as literals.
-MAX_LABELS = 10_000
-# Model rows up to this count are broadcast for scoring.
-MODEL_BROADCAST_ROWS = 2_000_000
 
-
-def _labels(train: DataFrame) -> list[int]:
-    labels = [r[0] for r in train.select("label").distinct().limit(MAX_LABELS + 1).collect()]
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} classes")
-    return sorted(labels)
-
-
-def _label_array(labels: list[int]) -> Column:
-    return F.array(*[F.lit(v) for v in labels])
+def _each(rows: DataFrame, column: str) -> Column:
+    """All values of a table of classes, one output row each, for every row they are selected with."""
+    return F.explode(rows.agg(F.collect_list(column)).scalar())
 
 
 def train(docs: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -38,23 +28,18 @@ def train(docs: DataFrame, tokens: DataFrame) -> DataFrame:
     (repeated rows count each time). ``tokens``: (doc_id, label, token) token
     occurrences of those documents.
     """
-    labels = _labels(docs)
-    if not labels:
-        return docs.sparkSession.createDataFrame([], "label int, token string, log_prob double")
-    n_docs = docs.groupBy("label").agg(F.count(F.lit(1)).alias("_nd"))
-    total_docs = docs.count()
-    vocab = tokens.select("token").distinct()
-    v = vocab.count()
-    class_tokens = {r[0]: r[1] for r in tokens.groupBy("label").count().collect()}
-    denom = F.create_map(*[x for lab in labels for x in (F.lit(lab), F.lit(float(class_tokens.get(lab, 0) + v)))])
-    counts = tokens.groupBy("label", "token").agg(F.count(F.lit(1)).alias("_n"))
-    grid = vocab.withColumn("label", F.explode(_label_array(labels)))
-    lik = grid.join(counts, ["label", "token"], "left").select(
-        F.col("label").cast("int"), "token",
-        F.log((F.coalesce(F.col("_n"), F.lit(0)) + 1).cast("double") / F.element_at(denom, F.col("label"))).alias("log_prob"))
-    prior = n_docs.select(F.col("label").cast("int"), F.lit(None).cast("string").alias("token"),
-                          F.log(F.col("_nd") / F.lit(float(total_docs))).alias("log_prob"))
-    return prior.unionByName(lik)
+    counts = materialize(tokens.groupBy("label", "token").agg(F.count(F.lit(1)).alias("n")), "class-tokens")
+    classes = materialize(docs.groupBy("label").agg(F.count(F.lit(1)).alias("docs")), "classes")
+    vocabulary = counts.select("token").distinct()
+    totals = counts.groupBy("label").agg(F.sum("n").alias("total"))
+    likelihood = (vocabulary.select("token", _each(classes, "label").alias("label"))
+                  .join(counts, ["label", "token"], "left").join(totals, "label", "left")
+                  .select("label", "token", F.log(
+                      (F.coalesce("n", F.lit(0)) + 1) / (F.coalesce("total", F.lit(0)) + vocabulary.agg(F.count("*")).scalar()))
+                      .alias("log_prob")))
+    prior = classes.select("label", F.lit(None).cast("string").alias("token"),
+                           F.log(F.col("docs") / classes.agg(F.sum("docs")).scalar()).alias("log_prob"))
+    return prior.unionByName(likelihood).withColumn("label", F.col("label").cast("int"))
 
 
 def predict(model: DataFrame, tokens: DataFrame, docs: DataFrame) -> DataFrame:
@@ -65,18 +50,14 @@ def predict(model: DataFrame, tokens: DataFrame, docs: DataFrame) -> DataFrame:
     to the smaller label (scores are compared after rounding to 1e-9, so the
     order of floating-point summation cannot flip a tie).
     """
-    priors = model.where(F.col("token").isNull()).select("label", F.col("log_prob").alias("_prior"))
-    lik = model.where(F.col("token").isNotNull())
-    tf = tokens.groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("_tf"))
-    scored = join_small(tf, lik, "token", "inner", MODEL_BROADCAST_ROWS).groupBy("doc_id", "label").agg(
-        F.sum(F.col("_tf") * F.col("log_prob")).alias("_sum"))
-    # Priors are one row per label (bounded by MAX_LABELS): they travel as literals.
-    prior_rows = priors.collect()
-    labels = [r[0] for r in prior_rows]
-    grid = docs.select("doc_id").withColumn("label", F.explode(_label_array(labels)))
-    prior_map = F.create_map(*[x for r in prior_rows for x in (F.lit(r[0]), F.lit(r[1]))])
-    full = grid.join(scored, ["doc_id", "label"], "left").withColumn(
-        "score", F.element_at(prior_map, F.col("label")) + F.coalesce(F.col("_sum"), F.lit(0.0)))
+    model = materialize(model, "model")
+    priors = model.where("token IS NULL").select(F.struct("label", "log_prob").alias("prior"))
+    counts = tokens.groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("n"))
+    scored = (counts.join(model.where("token IS NOT NULL"), "token")
+              .groupBy("doc_id", "label").agg(F.sum(F.col("n") * F.col("log_prob")).alias("words")))
+    full = (docs.select("doc_id", _each(priors, "prior").alias("prior")).select("doc_id", "prior.label", "prior.log_prob")
+            .join(scored, ["doc_id", "label"], "left")
+            .withColumn("score", F.col("log_prob") + F.coalesce("words", F.lit(0.0))))
     best = full.groupBy("doc_id").agg(
         F.max(F.struct(F.round("score", 9).alias("s"), (-F.col("label")).alias("nl"), F.col("score").alias("v"))).alias("_b"))
     return best.select("doc_id", (-F.col("_b.nl")).cast("int").alias("predicted"), F.col("_b.v").alias("score"))

@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators.joins import join_small
 from keyloom.operators.ranking import global_rank
 
-# Vocabularies up to this many tokens are broadcast when annotating tokens.
-VOCAB_BROADCAST_ROWS = 2_000_000
 
 
 def number_tokens(tokens: DataFrame, start: int = 0) -> DataFrame:
@@ -20,8 +17,8 @@ def number_tokens(tokens: DataFrame, start: int = 0) -> DataFrame:
 
 
 def annotate(occurrences: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Attach each occurrence's term_id; a hot token is handled by broadcast or skew splitting."""
-    return join_small(occurrences, vocab.select("token", "term_id"), "token", "inner", VOCAB_BROADCAST_ROWS)
+    """Attach each occurrence's term_id; adaptive execution splits a hot token's partition."""
+    return occurrences.join(vocab.select("token", "term_id"), "token")
 
 
 def write_vocabulary(vocab: DataFrame, path: str, overwrite: bool = False) -> None:

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 
 from keyloom.operators import bloom
-from keyloom.operators.joins import DEFAULT_BROADCAST_ROWS
 from keyloom.plans.common import lines
-from keyloom.session import checkpoint_root, scratch_path
+from keyloom.session import materialize, require_free, scratch_path
 from keyloom.sources import delimited
 
 READINGS = "reading_lines"
@@ -35,8 +32,10 @@ def bloom_sizing(spark: SparkSession, tables_dir: str, p: float = FALSE_POSITIVE
 def bloom_build(spark: SparkSession, tables_dir: str, path: str | None = None, overwrite: bool = False,
                 p: float = FALSE_POSITIVE_RATE) -> DataFrame:
     """Build and store the filter over side keys; one row (n, m, k) describes it."""
+    path = path or scratch_path(spark, "bloom")
+    require_free(spark, overwrite, path)
     bits, n, m, k = bloom.build(_side_keys(spark, tables_dir), "key", p)
-    bloom.save(spark, bits, n, m, k, path or scratch_path(spark, "bloom"), overwrite)
+    bloom.save(spark, bits, n, m, k, path, overwrite)
     return spark.createDataFrame([(n, m, k)], "n bigint, m bigint, k int")
 
 
@@ -53,13 +52,10 @@ def bloom_probe(spark: SparkSession, tables_dir: str, path: str | None = None,
 
 def bloom_semi_join(spark: SparkSession, tables_dir: str, p: float = FALSE_POSITIVE_RATE) -> DataFrame:
     """Reading lines whose key has a description line: Bloom pre-filter, then the exact semi-join."""
-    checkpoint_root(spark)
     # The member keys are read for the filter and again for the exact step.
-    keys = _side_keys(spark, tables_dir).checkpoint(eager=True)
+    keys = materialize(_side_keys(spark, tables_dir), "side-keys")
     bits, n, m, k = bloom.build(keys, "key", p)
     maybe = bloom.might_contain(_reading_keys(spark, tables_dir), "key", bits, m, k)
-    # n counts the distinct member keys, so it bounds the side to broadcast.
-    members = F.broadcast(keys) if n <= DEFAULT_BROADCAST_ROWS else keys
-    return maybe.join(members, "key", "left_semi").select("line_id", "key")
+    return maybe.join(keys, "key", "left_semi").select("line_id", "key")
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyloom.session import require_free
 from keyloom.sources import sinks
 from keyloom.sources.tables import read_table
 
@@ -30,6 +31,7 @@ def publish(result: DataFrame, out: str | None, overwrite: bool,
     scheduled run and an interactive query.
     """
     if out is not None:
+        require_free(result.sparkSession, overwrite, out, *([quarantine_path(out)] if malformed is not None else []))
         if malformed is not None:
             sinks.write_table(malformed, quarantine_path(out), overwrite)
         writer(result, out, overwrite)

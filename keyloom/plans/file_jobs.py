@@ -11,11 +11,12 @@ from keyloom.sources.tables import read_table
 KV = "kv_records"
 
 
-def sequence_file_write(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+def sequence_file_write(spark: SparkSession, tables_dir: str, path: str | None = None,
+                        overwrite: bool = False) -> DataFrame:
     """Write every key/value record to a SequenceFile and return the records read back."""
     path = path or scratch_path(spark, "seqfile")
     kv = read_table(spark, tables_dir, KV, ["rec_key", "rec_value"])
-    seqfile.write_sequence_file(kv, "rec_key", "rec_value", path)
+    seqfile.write_sequence_file(kv, "rec_key", "rec_value", path, overwrite)
     return seqfile.read_sequence_file(spark, path)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.filters import below, chain
-from keyloom.operators.joins import join_small
 from keyloom.plans.common import lines, publish
 from keyloom.sources import delimited, sinks
 from keyloom.sources import measurements as m
@@ -19,8 +18,6 @@ ORGS = "org_lines"
 CITIES = "city_lines"
 # File-name markers of the two kinds of registry files.
 REGISTRY_KINDS = {"org": "orgs", "city": "cities"}
-# The city file is a fixed-size lookup; this bounds what may be broadcast.
-CITY_BROADCAST_ROWS = 1_000_000
 
 
 def read_key_value(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -41,10 +38,9 @@ def reduce_side_join(spark: SparkSession, tables_dir: str, out: str | None = Non
                      overwrite: bool = False) -> DataFrame:
     """Reading lines joined to side lines on the text before the first comma.
 
-    Inner and many-to-many. The description side is counted and, within the
-    broadcast bound, sent to every task, so the reading lines are never
-    shuffled and a hot station costs nothing extra; beyond the bound both sides
-    shuffle on the key and adaptive execution splits a hot station's partition.
+    Inner and many-to-many. Both sides may grow, so Spark decides by their size
+    whether to send one to every task or to shuffle both; then adaptive execution
+    splits a hot station's partition.
     """
     left_src = lines(spark, tables_dir, READINGS, ["line_id", "line"])
     right_src = lines(spark, tables_dir, SIDE, ["line_id", "line"])
@@ -52,7 +48,7 @@ def reduce_side_join(spark: SparkSession, tables_dir: str, out: str | None = Non
         F.col("line_id").alias("left_line_id"), "key", F.col("rest").alias("left_rest"))
     right = delimited.key_value(right_src).select(
         F.col("line_id").alias("right_line_id"), "key", F.col("rest").alias("right_rest"))
-    result = join_small(left, right, "key").select("left_line_id", "right_line_id", "key", "left_rest", "right_rest")
+    result = left.join(right, "key").select("left_line_id", "right_line_id", "key", "left_rest", "right_rest")
     malformed = None
     if out:
         malformed = delimited.key_value_malformed(left_src).withColumn("side", F.lit("left")).unionByName(
@@ -83,11 +79,11 @@ def org_city_join(spark: SparkSession, tables_dir: str, out: str | None = None,
                   overwrite: bool = False) -> DataFrame:
     """Organizations with their city name; unmatched rows on either side drop out.
 
-    Both files are read as one tagged input. The city side is bounded and sent
-    whole to every task, so the hot city does not skew a shuffle.
+    Both files are read as one tagged input. The city file has a fixed size and is
+    sent whole to every task, so the hot city does not skew a shuffle.
     """
     orgs, cities = _orgs_and_cities(spark, tables_dir)
-    result = join_small(orgs, cities.select("city_id", "city"), "city_id", "inner", CITY_BROADCAST_ROWS)
+    result = orgs.join(F.broadcast(cities.select("city_id", "city")), "city_id")
     return publish(result.select("org_line_id", "org", "city_id", "city"), out, overwrite)
 
 
@@ -98,29 +94,35 @@ def broadcast_key_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     shuffled.
     """
     orgs, cities = _org_pairs(spark, tables_dir)
-    result = join_small(orgs, cities.select("city_id", "city"), "city_id", "left", CITY_BROADCAST_ROWS)
+    result = orgs.join(F.broadcast(cities.select("city_id", "city")), "city_id", "left")
     return result.select("org_line_id", "org", "city_id", "city")
 
 
 def org_city_full_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Organizations and cities by id, keeping unmatched rows of both sides."""
+    """Organizations and cities by id, keeping unmatched rows of both sides.
+
+    The fixed-size city file goes to every organization, so the hot city is never
+    gathered; the cities whose id no organization has are added after that.
+    """
     orgs, cities = _org_pairs(spark, tables_dir)
-    j = orgs.alias("o").join(cities.alias("c"), F.col("o.city_id") == F.col("c.city_id"), "full")
-    return j.select("org_line_id", "city_line_id", "org",
-                    F.coalesce(F.col("o.city_id"), F.col("c.city_id")).alias("city_id"), "city")
+    columns = ["org_line_id", "city_line_id", "org", "city_id", "city"]
+    matched = orgs.join(F.broadcast(cities), "city_id", "left").select(columns)
+    lone = cities.join(orgs.select("city_id").distinct(), "city_id", "left_anti")
+    return matched.unionByName(lone, allowMissingColumns=True).select(columns)
 
 
 def org_count_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct organization names and matching org lines per (city_id, city).
+    """Distinct organization names and (org line, city line) pairs per (city_id, city).
 
-    Org lines are first reduced to (city_id, org, lines), so a hot city costs
-    one row per distinct organization before the join.
+    Org lines are first reduced to (city_id, org, lines) and repeated city lines to
+    one with their number, so neither a hot city nor a city listed twice counts an
+    organization again.
     """
     orgs, cities = _org_pairs(spark, tables_dir)
     per_org = orgs.groupBy("city_id", "org").agg(F.count(F.lit(1)).alias("_lines"))
-    j = join_small(per_org, cities.select("city_id", "city"), "city_id", "inner", CITY_BROADCAST_ROWS)
-    return j.groupBy("city_id", "city").agg(
-        F.count(F.lit(1)).alias("orgs"), F.sum("_lines").alias("org_lines"))
+    listed = cities.groupBy("city_id", "city").agg(F.count(F.lit(1)).alias("_copies"))
+    return per_org.join(F.broadcast(listed), "city_id").groupBy("city_id", "city").agg(
+        F.count(F.lit(1)).alias("orgs"), F.sum(F.col("_lines") * F.col("_copies")).alias("org_lines"))
 
 
 def station_side_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from keyloom.functions.text import full_match, strip_cr
 from keyloom.operators import aggregates, counting, ranking
 from keyloom.operators.filters import sample_rows
 from keyloom.plans.common import lines, publish
+from keyloom.session import require_free, scratch_path
 from keyloom.sources import measurements as m
 from keyloom.sources import sinks
 
@@ -27,6 +28,11 @@ def _malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.malformed_measurements(lines(spark, tables_dir, READINGS))
 
 
+def _summary(spark: SparkSession, tables_dir: str, keys: list[str]) -> DataFrame:
+    """Summary per group of valid measurements; the table is read once, for the value frequencies."""
+    return aggregates.ranged_summary(aggregates.value_histogram(_valid(spark, tables_dir), keys), keys)
+
+
 def category_line_count(spark: SparkSession, tables_dir: str, out: str | None = None,
                         overwrite: bool = False) -> DataFrame:
     """Lines per second comma field; lines with fewer than two fields are set aside."""
@@ -79,7 +85,7 @@ def station_min_max_count(spark: SparkSession, tables_dir: str, out: str | None
 def station_median_stddev(spark: SparkSession, tables_dir: str, out: str | None = None,
                           overwrite: bool = False) -> DataFrame:
     """Per station: exact median and sample standard deviation."""
-    result = aggregates.median_stddev(_valid(spark, tables_dir), ["station"])
+    result = _summary(spark, tables_dir, ["station"]).select("station", "median", "stddev")
     return publish(result, out, overwrite, malformed=_malformed(spark, tables_dir) if out else None)
 
 
@@ -90,8 +96,7 @@ def histogram_median_stddev(spark: SparkSession, tables_dir: str, out: str | Non
     The middle values are found range by range, so even a station holding a
     large share of all lines never has all its distinct values in one task.
     """
-    hist = aggregates.value_histogram(_valid(spark, tables_dir), ["station"])
-    result = aggregates.bucketed_median_stddev(hist, ["station"])
+    result = _summary(spark, tables_dir, ["station"]).select("station", "median", "stddev")
     return publish(result, out, overwrite, malformed=_malformed(spark, tables_dir) if out else None)
 
 
@@ -99,31 +104,20 @@ def measurement_summary(spark: SparkSession, tables_dir: str, out: str | None =
                         overwrite: bool = False) -> DataFrame:
     """One report per station: n, total, average, min, max, exact median, deviation.
 
-    Mergeable summaries come from one partial aggregate; the median is found
-    range by range over (value, frequency) pairs so a hot station is split.
+    All figures follow from the (value, frequency) pairs of each station, so the
+    lines are read once; the median is found range by range, so a hot station is
+    split.
     """
-    v = F.col("value")
-    valid = _valid(spark, tables_dir)
-    sums = valid.groupBy("station").agg(
-        F.count(v).alias("n"), F.sum(v).alias("total"), F.avg(v).alias("average"),
-        F.min(v).alias("min_value"), F.max(v).alias("max_value"), F.stddev_samp(v).alias("stddev"),
-    )
-    med = aggregates.bucketed_median_stddev(aggregates.value_histogram(valid, ["station"]), ["station"],
-                                            with_stddev=False)
-    result = sums.join(med, "station").select("station", "n", "total", "average", "min_value", "max_value",
-                                              "median", "stddev")
+    result = _summary(spark, tables_dir, ["station"]).select(
+        "station", "n", "total", "average", "min_value", "max_value", "median", "stddev")
     return publish(result, out, overwrite, sinks.write_table,
                    malformed=_malformed(spark, tables_dir) if out else None)
 
 
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (station, category): count, average and exact median (found range by range)."""
-    v = F.col("value")
     keys = ["station", "category"]
-    valid = _valid(spark, tables_dir)
-    sums = valid.groupBy(*keys).agg(F.count(v).alias("n"), F.avg(v).alias("average"))
-    med = aggregates.bucketed_median_stddev(aggregates.value_histogram(valid, keys), keys, with_stddev=False)
-    return sums.join(med, keys).select(*keys, "n", "average", "median")
+    return _summary(spark, tables_dir, keys).select(*keys, "n", "average", "median")
 
 
 def malformed_line_report(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -196,15 +190,19 @@ def approx_station_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.approx_median(_valid(spark, tables_dir), ["station"])
 
 
-def write_delimited_text(spark: SparkSession, tables_dir: str, out: str, overwrite: bool = False) -> DataFrame:
+def write_delimited_text(spark: SparkSession, tables_dir: str, out: str | None = None,
+                         overwrite: bool = False) -> DataFrame:
     """Write station averages as ``station<TAB>total<TAB>n<TAB>average`` and read them back.
 
     Stations containing a tab, CR or LF cannot be written as one field and are
-    set aside. Doubles are written with round-trip precision.
+    set aside. Doubles are written with round-trip precision. ``out`` defaults to a
+    new folder in the shared working folder.
     """
+    out = (out or scratch_path(spark, "station-averages")).rstrip("/")
+    require_free(spark, overwrite, out, out + "_unwritable")
     stats = aggregates.sum_count_average(_valid(spark, tables_dir), ["station"])
     unsafe = F.col("station").rlike("[\t\r\n]")
-    sinks.write_table(stats.where(unsafe), out.rstrip("/") + "_unwritable", overwrite)
+    sinks.write_table(stats.where(unsafe), out + "_unwritable", overwrite)
     sinks.write_tsv(stats.where(~unsafe), out, overwrite)
     back = spark.read.option("lineSep", "\n").text(out)
     f = F.split(F.col("value"), "\t", -1)

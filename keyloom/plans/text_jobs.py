@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from keyloom.functions.parse import to_int32
 from keyloom.functions.text import strip_cr
 from keyloom.operators import counting, ranking
-from keyloom.operators.joins import join_small
 from keyloom.plans.common import lines, publish
+from keyloom.session import materialize
 from keyloom.sources import sinks
 
 TEXT = "text_lines"
@@ -88,7 +88,7 @@ def approx_heavy_hitters(spark: SparkSession, tables_dir: str, support: float =
     Counts are exact: per-token counting with map-side combining is cheap, and
     an exact count is within any allowed error. The total is one scalar.
     """
-    counts = counting.token_count(_whitespace_tokens(spark, tables_dir)).cache()
+    counts = materialize(counting.token_count(_whitespace_tokens(spark, tables_dir)), "token-counts")
     total = counts.agg(F.sum("count")).first()[0] or 0
     return counts.where(F.col("count") >= F.lit(support * total)).select(
         "token", F.col("count").alias("estimated_count"))
@@ -105,7 +105,7 @@ def positional_token_count(spark: SparkSession, tables_dir: str, side_table: str
     text = lines(spark, tables_dir, TEXT, ["line_no", "line"])
     side = lines(spark, tables_dir, side_table, ["line_no", "line"]).select(
         "line_no", strip_cr(F.col("line")).alias("side_line"))
-    paired = join_small(text, side, "line_no", "left", max_rows=1_000_000)
+    paired = text.join(F.broadcast(side), "line_no", "left")
     toks = counting.whitespace_token_rows(paired, keep=("side_line",))
     result = toks.groupBy("token", "side_line").agg(F.count(F.lit(1)).alias("count"))
     return publish(result, out, overwrite)

@@ -92,8 +92,3 @@ def points_malformed(lines: DataFrame, dims: int = 2) -> DataFrame:
         .when(bad_number, "bad_coordinate")
     )
     return df.select("line_id", reason.alias("reason")).where(F.col("reason").isNotNull())
-
-
-def point_coordinates(df: DataFrame, dims: int = 2) -> list:
-    return [F.col(f"x{i}") for i in range(dims)]
-

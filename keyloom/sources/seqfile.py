@@ -1,79 +1,80 @@
-"""Hadoop SequenceFiles of (bigint key, string value) records.
+"""Binary SequenceFiles of (bigint key, string value) records.
 
 PySpark picks a Writable class per Python value, so small and large integers
-would get different key classes. The writer therefore serializes each record
-itself (a LongWritable is 8 big-endian bytes; a Text is a variable-length
-integer byte count followed by UTF-8) and hands the raw bytes to Hadoop's
-binary SequenceFile output format, whose header still names LongWritable and
-Text. NULL values cannot be Text, so records with a NULL value go to a
-separate file whose header names NullWritable. Readers take the key and value
-classes from each file's header.
-
-Records pass through Python only at this file edge, spread over all tasks.
+would get different key classes. Column expressions therefore lay out each record's
+bytes (a LongWritable is 8 big-endian bytes; a Text is a variable-length byte count
+followed by UTF-8), and Spark hands them to the binary output format, whose header
+still names LongWritable and Text. NULL values cannot be Text, so records with a
+NULL value go to a separate file whose header names NullWritable. Readers take the
+column types from the headers.
 """
 
 from __future__ import annotations
 
-import struct
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.session import path_exists, require_free
+
 _BINARY_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileAsBinaryOutputFormat"
 _BYTES = "org.apache.hadoop.io.BytesWritable"
 _KEY_CLASS_CONF = "mapreduce.output.seqbinaryoutputformat.key.class"
 _VALUE_CLASS_CONF = "mapreduce.output.seqbinaryoutputformat.value.class"
+# Column types of the Writable classes that Spark reads.
+_COLUMN_TYPES = {
+    "LongWritable": "bigint", "IntWritable": "int", "Text": "string", "DoubleWritable": "double",
+    "FloatWritable": "float", "BooleanWritable": "boolean", "BytesWritable": "binary",
+}
 
 
-def vlong(i: int) -> bytes:
-    """Hadoop's variable-length encoding of a 64-bit integer."""
-    if -112 <= i <= 127:
-        return struct.pack(">b", i)
-    length = -112
-    if i < 0:
-        i ^= -1
-        length = -120
-    tmp = i
-    while tmp != 0:
-        tmp >>= 8
-        length -= 1
-    out = bytearray(struct.pack(">b", length))
-    n = -(length + 120) if length < -120 else -(length + 112)
-    for idx in range(n, 0, -1):
-        out.append((i >> ((idx - 1) * 8)) & 0xFF)
-    return bytes(out)
-
-
-def _text_bytes(s: str) -> bytearray:
-    raw = s.encode("utf-8")
-    return bytearray(vlong(len(raw)) + raw)
+def long_bytes(number: Column) -> Column:
+    """A 64-bit integer as 8 big-endian bytes."""
+    return F.unhex(F.lpad(F.hex(number), 16, "0"))
 
 
-def _long_bytes(k: int) -> bytearray:
-    return bytearray(struct.pack(">q", k))
+def text_bytes(text: Column) -> Column:
+    """UTF-8 bytes behind their count: one byte up to 127, else a marker for the count's length and the count."""
+    size = F.octet_length(text)
+    digits = F.ceil(F.length(F.hex(size)) / 2).cast("int")
+    count = F.when(size <= 127, F.lpad(F.hex(size), 2, "0")).otherwise(
+        F.concat(F.hex(F.lit(144) - digits), F.lpad(F.hex(size), 2 * digits, F.lit("0"))))
+    return F.concat(F.unhex(count), F.encode(text, "UTF-8"))
 
 
-def _save(rdd, path: str, key_class: str, value_class: str) -> None:
-    rdd.saveAsNewAPIHadoopFile(path, _BINARY_FORMAT, keyClass=_BYTES, valueClass=_BYTES,
-                               conf={_KEY_CLASS_CONF: key_class, _VALUE_CLASS_CONF: value_class})
+def _save(records: DataFrame, path: str, value_class: str) -> None:
+    pairs = records.rdd.map(lambda record: (bytearray(record[0]), bytearray(record[1])))
+    pairs.saveAsNewAPIHadoopFile(path, _BINARY_FORMAT, keyClass=_BYTES, valueClass=_BYTES, conf={
+        _KEY_CLASS_CONF: "org.apache.hadoop.io.LongWritable", _VALUE_CLASS_CONF: f"org.apache.hadoop.io.{value_class}"})
 
 
-def write_sequence_file(df: DataFrame, key: str, value: str, path: str) -> None:
+def write_sequence_file(df: DataFrame, key: str, value: str, path: str, overwrite: bool = False) -> None:
     """Write (bigint key, string value) rows as SequenceFiles under ``path``.
 
     ``path/text`` holds records with a value, ``path/null`` those whose value
-    is NULL. The target must not exist yet.
+    is NULL. Existing output is replaced only with ``overwrite``.
     """
-    kv = df.select(F.col(key).cast("bigint").alias("k"), F.col(value).cast("string").alias("v"))
-    if kv.where(F.col("k").isNull()).limit(1).count():
-        raise ValueError("SequenceFile keys must not be NULL")
-    texts = kv.where(F.col("v").isNotNull()).rdd.map(lambda r: (_long_bytes(r[0]), _text_bytes(r[1])))
-    nulls = kv.where(F.col("v").isNull()).rdd.map(lambda r: (_long_bytes(r[0]), bytearray()))
-    _save(texts, path + "/text", "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
-    _save(nulls, path + "/null", "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.NullWritable")
-
-
-def read_sequence_file(spark: SparkSession, path: str, schema: str = "rec_key bigint, rec_value string") -> DataFrame:
-    """All records of the SequenceFiles under ``path``, typed by each file's header."""
-    rdd = spark.sparkContext.sequenceFile(path + "/*/part-*")
-    return spark.createDataFrame(rdd, schema)
+    spark = df.sparkSession
+    require_free(spark, overwrite, path)
+    rows = df.select(F.col(key).cast("bigint").alias("k"), F.col(value).cast("string").alias("v"))
+    rows = rows.withColumn("k", F.when(F.col("k").isNull(), F.raise_error("SequenceFile keys must not be NULL").cast("bigint")).otherwise(F.col("k")))
+    if path_exists(spark, path):
+        spark.range(0).write.mode("overwrite").parquet(path)  # an empty folder in place of the old output
+    _save(rows.where("v IS NOT NULL").select(long_bytes(F.col("k")), text_bytes(F.col("v"))), path + "/text", "Text")
+    _save(rows.where("v IS NULL").select(long_bytes(F.col("k")), F.lit(b"")), path + "/null", "NullWritable")
+
+
+def header_types(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Column types of key and value, from the class names in a file's header."""
+    header = spark.read.option("lineSep", "\0").text(path).first()[0]
+    classes = [name for name in _COLUMN_TYPES if f"io.{name}" in header]
+    key, *value = sorted(classes, key=lambda name: header.index(f"io.{name}"))
+    if header.count(f"io.{key}") > 1:
+        value = [key]
+    return _COLUMN_TYPES[key], _COLUMN_TYPES[value[0]] if value else "void"
+
+
+def read_sequence_file(spark: SparkSession, path: str, key: str = "rec_key", value: str = "rec_value") -> DataFrame:
+    """All records of the SequenceFiles under ``path``, typed by the files' headers."""
+    key_type, value_type = header_types(spark, path + "/text/part-*")
+    records = spark.sparkContext.sequenceFile(path + "/*/part-*")
+    return spark.createDataFrame(records, f"{key} {key_type}, {value} {value_type}")

@@ -37,15 +37,6 @@ def write_tsv(df: DataFrame, path: str, overwrite: bool = False) -> None:
     write_text(delimited_lines(df, "\t"), path, overwrite)
 
 
-def write_key_tab_value(df: DataFrame, key: str, value: str, path: str, overwrite: bool = False) -> None:
-    """Write ``key<TAB>value`` lines."""
-    write_text(
-        df.select(F.concat_ws("\t", F.coalesce(F.col(key).cast("string"), F.lit(NULL_TEXT)),
-                              F.coalesce(F.col(value).cast("string"), F.lit(NULL_TEXT))).alias("value")),
-        path, overwrite,
-    )
-
-
 def write_table(df: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write a result or quarantine table as Parquet."""
     df.write.mode(write_mode(overwrite)).parquet(path)
@@ -54,9 +45,9 @@ def write_table(df: DataFrame, path: str, overwrite: bool = False) -> None:
 def write_routed(df: DataFrame, bucket: str, path: str, overwrite: bool = False) -> None:
     """Write rows into one output folder per bucket value (``bucket=<n>``).
 
-    Rows are clustered by bucket first, so each bucket folder holds exactly its
-    own rows and few files.
+    Every task writes its own rows of each bucket, so a bucket that holds most of
+    the result is written by all tasks.
     """
     rest = df.drop(bucket)
     lines = df.select(F.concat_ws("\t", *as_text_fields(rest)).alias("value"), bucket)
-    lines.repartition(bucket).write.mode(write_mode(overwrite)).partitionBy(bucket).text(path)
+    lines.write.mode(write_mode(overwrite)).partitionBy(bucket).text(path)

@@ -21,12 +21,13 @@ INDEX_EVERY = 128
 
 def write_sorted(df: DataFrame, key: str, path: str, overwrite: bool = False, index_every: int = INDEX_EVERY) -> None:
     """Write ``df`` in ascending ``key`` order with a sparse index every ``index_every`` records."""
-    ranked = global_rank(df, [key], "position")
+    # The other columns break ties, so copies of a hot key spread over several parts.
+    ranked = global_rank(df, [key, *(c for c in df.columns if c != key)], "position")
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (ranked.repartitionByRange(parts, "position").sortWithinPartitions("position")
      .select("position", *df.columns).write.mode(write_mode(overwrite)).parquet(path + "/data"))
     index = ranked.where(F.pmod(F.col("position") - 1, F.lit(index_every)) == 0).select("position", key)
-    index.coalesce(1).write.mode(write_mode(overwrite)).parquet(path + "/index")
+    index.write.mode(write_mode(overwrite)).parquet(path + "/index")
 
 
 def read_sorted(spark: SparkSession, path: str) -> DataFrame:

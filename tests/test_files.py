@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from keyloom.sources import lines, seqfile, sorted_file
 from tests.conftest import line_table
 
@@ -14,6 +16,18 @@ def test_sequence_file_round_trip_keeps_big_keys_and_nulls(spark, scratch):
     header = open(next(os.path.join(r, f) for r, _, fs in os.walk(path + "/text") for f in fs
                        if f.startswith("part-")), "rb").read(100)
     assert b"LongWritable" in header and b"Text" in header
+    assert back.dtypes == [("rec_key", "bigint"), ("rec_value", "string")]
+    with pytest.raises(FileExistsError):
+        seqfile.write_sequence_file(df, "rec_key", "rec_value", path)
+    seqfile.write_sequence_file(df.limit(2), "rec_key", "rec_value", path, overwrite=True)
+    assert seqfile.read_sequence_file(spark, path).count() == 2
+
+
+def test_text_lengths_of_one_to_three_bytes(spark, scratch):
+    rows = [(n, "é" * (n // 2)) for n in (0, 126, 128, 254, 256, 65_536, 200_000)]
+    path = os.path.join(scratch, "seq")
+    seqfile.write_sequence_file(spark.createDataFrame(rows, "k bigint, v string"), "k", "v", path)
+    assert sorted(map(tuple, seqfile.read_sequence_file(spark, path).collect())) == rows
 
 
 def test_sorted_file_order_index_and_range(spark, scratch):
@@ -39,5 +53,7 @@ def test_line_files_round_trip_and_compaction(spark, scratch):
                     ("dir/a.txt", 4, "y"), ("dir/a.txt", 5, "z")]
     manifest = {r.file: r.lines for r in lines.compact(spark, src, os.path.join(scratch, "dst"), 2).collect()}
     assert manifest == {"dir/a.txt": 5, "b.txt": 1}
+    text = spark.read.option("lineSep", "\n").text(os.path.join(scratch, "dst"))
+    assert sorted(r.value for r in text.collect()) == ["", "  ", "only", "x", "y\r", "z"]
     written = [f for f in os.listdir(os.path.join(scratch, "dst")) if f.startswith("part-")]
     assert 1 <= len(written) <= 2

@@ -3,26 +3,21 @@ import random
 from pyspark.sql import functions as F
 
 from keyloom.operators import ranking
-from keyloom.operators.joins import join_small, two_hop
+from keyloom.operators.joins import two_hop
+from keyloom.plans import join_jobs
 from keyloom.sources import delimited
-from tests.conftest import line_table
-
-
-def test_org_city_join_kinds(spark):
-    orgs = delimited.field_pairs(line_table(spark, ["acme\t1", "bolt\t1", "core\t9", "bad"]), "org", "city_id")
-    cities = delimited.field_pairs(line_table(spark, ["1\tOslo", "2\tLima"]), "city_id", "city")
-    inner = {(r.org, r.city) for r in join_small(orgs, cities.drop("line_id"), "city_id").collect()}
-    assert inner == {("acme", "Oslo"), ("bolt", "Oslo")}
-    left = {(r.org, r.city) for r in join_small(orgs, cities.drop("line_id"), "city_id", "left").collect()}
-    assert left == inner | {("core", None)}
-    full = {(r.org, r.city) for r in orgs.join(cities.drop("line_id"), "city_id", "full").collect()}
-    assert full == left | {(None, "Lima")}
-
-
-def test_join_small_falls_back_to_shuffle_beyond_bound(spark):
-    big = spark.range(100).withColumn("k", F.col("id") % 10)
-    small = spark.range(10).withColumnRenamed("id", "k")
-    assert join_small(big, small, "k", max_rows=5).count() == 100
+from tests.conftest import line_table, write_table
+
+
+def test_org_city_joins_count_repeated_lines_once(spark, scratch):
+    write_table(spark, scratch, "org_lines", line_table(spark, ["acme\t1", "bolt\t1", "acme\t1", "core\t9", "bad"], "orgs.txt"))
+    write_table(spark, scratch, "city_lines", line_table(spark, ["1\tOslo", "1\tOslo", "2\tLima", "1\tChristiania"], "cities.txt"))
+    counts = {(r.city_id, r.city): (r.orgs, r.org_lines) for r in join_jobs.org_count_by_city(spark, scratch).collect()}
+    assert counts == {("1", "Oslo"): (2, 6), ("1", "Christiania"): (2, 3)}
+    full = [(r.org, r.city_id, r.city) for r in join_jobs.org_city_full_join(spark, scratch).collect()]
+    assert len(full) == 3 * 3 + 2 and ("core", "9", None) in full and (None, "2", "Lima") in full
+    left = join_jobs.broadcast_key_join(spark, scratch)
+    assert left.count() == 10 and join_jobs.org_city_join(spark, scratch).count() == 9
 
 
 def test_two_hop_keeps_self_loops(spark):

@@ -1,4 +1,7 @@
 import math
+import random
+
+from pyspark.sql import functions as F
 
 from keyloom.operators import aggregates
 from keyloom.sources import measurements as m
@@ -8,6 +11,10 @@ FIXTURE = ["1,101,1.0", "1,102,2.0", "1,101,6.0", "2,101,10.0", "2,103,20.0", "1
            "1,101", "1,101,x", "", "01,101, 7 ,2026-01-01T00:00:00\r"]
 
 
+def summary(valid, **options):
+    return aggregates.ranged_summary(aggregates.value_histogram(valid, ["station"]), ["station"], **options)
+
+
 def test_summaries_match_hand_results(spark):
     valid = m.valid_measurements(line_table(spark, FIXTURE))
     avg = {r.station: (r.total, r.n, r.average) for r in aggregates.sum_count_average(valid, ["station"]).collect()}
@@ -15,28 +22,27 @@ def test_summaries_match_hand_results(spark):
     assert avg["01"] == (7.0, 1, 7.0)
     mm = {r.station: (r.min_value, r.max_value, r.n) for r in aggregates.min_max_count(valid, ["station"]).collect()}
     assert mm["1"] == (1.0, 6.0, 3)
-    med = {r.station: (r.median, r.stddev) for r in aggregates.median_stddev(valid, ["station"]).collect()}
+    med = {r.station: (r.median, r.stddev) for r in summary(valid).collect()}
     assert med["1"][0] == 2.0 and math.isclose(med["1"][1], 2.645751, rel_tol=1e-6)
     assert med["2"][0] == 15.0 and math.isclose(med["2"][1], 7.071068, rel_tol=1e-6)
     assert med["10"] == (5.0, None)
 
 
-def test_histogram_form_equals_direct_form(spark):
-    import random
+def test_ranged_summary_equals_direct_aggregates(spark):
     rnd = random.Random(7)
-    lines = [f"{rnd.choice(['a', 'b', 'c'])},1,{rnd.choice([1.5, 2.0, 2.0, -3.25, 1e7, rnd.randint(-99, 99) / 4])}"
+    lines = [f"{rnd.choice(['a', 'a', 'a', 'b', 'c'])},1,{rnd.choice([1.5, 2.0, 2.0, -3.25, 1e7, rnd.randint(-99, 99) / 4])}"
              for _ in range(500)]
     valid = m.valid_measurements(line_table(spark, lines + ["z,1,4"]))
-    direct = {r.station: (r.median, r.stddev) for r in aggregates.median_stddev(valid, ["station"]).collect()}
-    h = aggregates.value_histogram(valid, ["station"])
-    for form in (aggregates.histogram_median_stddev(h, ["station"]),
-                 aggregates.bucketed_median_stddev(h, ["station"], buckets=3)):
-        rows = form.collect()
-        assert len(rows) == len(direct)
-        for r in rows:
-            dm, ds = direct[r.station]
-            assert r.median == dm
-            assert (ds is None and r.stddev is None) or math.isclose(r.stddev, ds, rel_tol=1e-9, abs_tol=1e-12)
+    direct = {r.station: r for r in valid.groupBy("station").agg(
+        F.median("value").alias("median"), F.stddev_samp("value").alias("stddev"), F.count("value").alias("n"),
+        F.sum("value").alias("total"), F.min("value").alias("min_value"), F.max("value").alias("max_value")).collect()}
+    rows = summary(valid, buckets=3).collect()
+    assert {r.station for r in rows} == set(direct)
+    for r in rows:
+        want = direct[r.station]
+        assert (r.median, r.n, r.min_value, r.max_value) == (want.median, want.n, want.min_value, want.max_value)
+        assert math.isclose(r.total, want.total) and math.isclose(r.average, want.total / want.n)
+        assert r.stddev == want.stddev or math.isclose(r.stddev, want.stddev, rel_tol=1e-9)
 
 
 def test_reasons_are_first_defect(spark):

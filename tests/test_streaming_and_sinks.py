@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from keyloom.plans import text_jobs
+from keyloom.plans import measurement_jobs, ml_jobs, text_jobs
 from keyloom.streaming import jobs
 from tests.conftest import line_table, write_table
 
@@ -46,3 +46,85 @@ def test_outputs_replace_only_when_asked(spark, scratch):
     with pytest.raises(Exception):
         text_jobs.line_count(spark, tables, out=out)
     text_jobs.line_count(spark, tables, out=out, overwrite=True)
+
+
+READINGS = ["s,101,1.5,2026-01-01T00:10:00", "s,101,x,2026-01-01T00:20:00", "", "t,102,2,2026-01-01T00:30:00"]
+LATER = ["s,101,2.5,2026-01-05T00:00:00", "s", "t,102,4,2026-01-09T00:00:00"]
+
+
+def test_refused_output_leaves_nothing_behind(spark, scratch):
+    write_table(spark, scratch, "reading_lines", line_table(spark, READINGS))
+    out = os.path.join(scratch, "average")
+    os.makedirs(out)
+    with pytest.raises(FileExistsError):
+        measurement_jobs.station_average(spark, scratch, out=out)
+    assert not os.path.exists(out + "_malformed")
+    measurement_jobs.station_average(spark, scratch, out=out, overwrite=True)
+    assert sorted((r.line_id, r.reason) for r in spark.read.parquet(out + "_malformed").collect()) == [(2, "bad_value"), (3, "blank")]
+
+
+def test_delimited_text_reads_back_and_sets_tabs_aside(spark, scratch):
+    write_table(spark, scratch, "reading_lines", line_table(spark, [*READINGS, "a\tb,1,3", "s,1,0.1"]))
+    out = os.path.join(scratch, "text")
+    rows = sorted(map(tuple, measurement_jobs.write_delimited_text(spark, scratch, out).collect()))
+    assert rows == [("s", 1.6, 2, 0.8), ("t", 2.0, 1, 2.0)]
+    assert [r.station for r in spark.read.parquet(out + "_unwritable").collect()] == ["a\tb"]
+    with pytest.raises(FileExistsError):
+        measurement_jobs.write_delimited_text(spark, scratch, out)
+
+
+def test_written_order_and_routed_buckets(spark, scratch):
+    write_table(spark, scratch, "reading_lines", line_table(spark, [*READINGS, *LATER, "xy,1,1"]))
+    write_table(spark, scratch, "text_lines", line_table(spark, [f"w{i % 37} b" for i in range(300)]))
+    text_jobs.sort_by_key(spark, scratch, out=os.path.join(scratch, "words"))
+    parts = sorted(f for f in os.listdir(os.path.join(scratch, "words")) if f.startswith("part-"))
+    lines = [line for part in parts for line in open(os.path.join(scratch, "words", part)).read().splitlines()]
+    assert [line.split("\t")[0] for line in lines] == [str(i) for i in range(1, 39)]
+    routed = measurement_jobs.routed_token_count(spark, scratch, out=os.path.join(scratch, "routed"))
+    for bucket in range(3):
+        want = sorted(f"{r.token}\t{r['count']}" for r in routed.where(routed.bucket == bucket).collect())
+        assert sorted(r.value for r in spark.read.text(os.path.join(scratch, "routed", f"bucket={bucket}")).collect()) == want
+
+
+def test_vocabulary_merge_creates_the_table_and_reruns_to_no_effect(spark, scratch):
+    docs = [(1, 0, "b a"), (2, None, "c a"), (3, 1, "d")]
+    write_table(spark, scratch, "doc_lines", spark.createDataFrame(docs, "doc_id bigint, label int, text string"))
+    path = os.path.join(scratch, "vocabulary")
+    first = sorted(map(tuple, ml_jobs.vocabulary_incremental_merge(spark, scratch, path).collect()))
+    assert first == [("a", 1, False), ("b", 2, False), ("c", 4, True), ("d", 3, False)]
+    again = sorted((r.token, r.term_id) for r in ml_jobs.vocabulary_incremental_merge(spark, scratch, path).collect())
+    assert again == [row[:2] for row in first]
+
+
+def test_measurement_streams_restart_without_loss_or_doubling(spark, scratch):
+    landing, at = os.path.join(scratch, "landing"), lambda name: os.path.join(scratch, name)
+    os.makedirs(landing)
+
+    def run():
+        jobs.station_average(spark, landing + "/*", at("avg"), at("avg_bad"), at("avg_ck"), files_per_batch=1, snapshot_every=2)
+        jobs.file_ingest(spark, landing + "/*", at("table"), at("table_bad"), at("table_ck"))
+        jobs.event_window_average(spark, landing + "/*", at("win"), at("win_ck"))
+
+    _drop(spark, landing, 0, READINGS, 1)
+    run()
+    _drop(spark, landing, 1, LATER, 10)
+    run()
+    run()
+    averages = {r.station: (r.total, r.n) for r in jobs.latest_per_key(spark, at("avg"), ["station"]).collect()}
+    assert averages == {"s": (4.0, 2), "t": (6.0, 2)}
+    assert os.listdir(at("avg_snapshots"))
+    assert sorted(r.line_id for r in jobs.appended(spark, at("table")).collect()) == [1, 4, 10, 12]
+    for bad in ("avg_bad", "table_bad"):
+        assert sorted(r.line_id for r in jobs.appended(spark, at(bad)).collect()) == [2, 3, 11]
+    windows = sorted((r.station, r.n, r.average) for r in jobs.appended(spark, at("win")).collect())
+    assert windows == [("s", 1, 1.5), ("s", 1, 2.5), ("t", 1, 2.0)]
+
+
+def test_organization_stream_restarts(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    cities = line_table(spark, ["1\tOslo", "2\tLima"])
+    for number, lines in enumerate((["acme\t1", "bad"], ["bolt\t2", "core\t9"])):
+        _drop(spark, landing, number, lines, 10 * number + 1)
+        jobs.org_city_enrichment(spark, landing + "/*", cities, out, os.path.join(scratch, "ck"))
+    assert sorted((r.org_line_id, r.city) for r in jobs.appended(spark, out).collect()) == [(1, "Oslo"), (11, "Lima")]
