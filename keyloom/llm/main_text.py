@@ -35,6 +35,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol optgroup option p pre search section summary "
     "table tbody td tfoot th thead tr ul".split())
+COUNTED = BLOCKS - frozenset("html head body".split())
 ENDS_PARAGRAPH = BLOCKS - frozenset("td th tr tbody thead tfoot body html head".split())
 # An element of the first kind ends open elements of the second, up to the nearest holder.
 IMPLIED_ENDS = {
@@ -83,8 +84,9 @@ def _is_dropped(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def parse_page(page: str) -> tuple[list[tuple[str, list[int], bool]], set[int]]:
-    """The text blocks that a page's markup does not drop, and the hashes of all its subtrees outside articles.
+    """The text blocks that a page's markup does not drop, and the hashes of its block subtrees outside articles.
 
+    Of a subtree that the markup drops, only the outermost is hashed: nothing in it is left to judge.
     A block is (text, hashes of the subtrees around it, whether it lies in an
     article), in page order; blocks in articles have no hashes. Tolerates unclosed,
     stray and cut-off tags.
@@ -100,7 +102,7 @@ def parse_page(page: str) -> tuple[list[tuple[str, list[int], bool]], set[int]]:
         pending.clear()
         if text:
             top = stack[-1]
-            blocks.append((text, [] if top.article else [node.number for node in stack[1:] if node.tag not in ("html", "body")], top.article))
+            blocks.append((text, [] if top.article else [node.number for node in stack[1:] if node.tag in COUNTED], top.article))
 
     def close(depth: int) -> None:
         while len(stack) > depth:
@@ -110,7 +112,8 @@ def parse_page(page: str) -> tuple[list[tuple[str, list[int], bool]], set[int]]:
             stack.pop()
             if not node.article:
                 digest = xxhash.xxh64_intdigest(f"{node.tag}\0{''.join(node.parts)}".encode("utf-8", "replace"))
-                hashes[node.number] = digest - (1 << 63)
+                if node.tag in COUNTED and not stack[-1].dropped:
+                    hashes[node.number] = digest - (1 << 63)
                 stack[-1].parts.append(f"<{digest:x}>")
 
     def add_text(text: str) -> None:
