@@ -17,7 +17,7 @@ import numpy as np
 
 SLOTS = 1 << 18
 DECAY = 0.6
-PORTION = 20_000
+PORTION = 5_000
 # Places of the characters after the first one: three or four characters, some skipped.
 SHAPES = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4), (1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4)]
 

@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from keyloom.llm.string_kernel import SLOTS, train_machine, word_features, word_margins
 from keyloom.sources.tables import read_table
 
-TOXIC_SAMPLE, CLEAN_SAMPLE = 1_000, 3_000
+TOXIC_SAMPLE, CLEAN_SAMPLE = 1_000, 2_500
 SAMPLE_TEXT_CHARS = 20_000
-CLEAN_WORDS = 12_000
+CLEAN_WORDS = 8_000
 LANDMARKS = 160
 TOP_WORDS = 4
+PORTION_ROWS = 250
 THRESHOLD = 0.7
 # Letters and digits, with marks between them: an insult with marks put in stays one word.
 WORD = re.compile(r"[^\W_]+(?:[^\w\s]+[^\W_]+)*")
@@ -158,8 +159,8 @@ def score_toxicity(docs: DataFrame, model: Model, threshold: float = THRESHOLD)
     """
     def scores(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for first in range(0, len(part), 1_000):
-                rows = part.slice(first, 1_000)
+            for first in range(0, len(part), PORTION_ROWS):
+                rows = part.slice(first, PORTION_ROWS)
                 score = score_texts([text or "" for text in rows.column(1).to_pylist()], model)
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(score)], names=["doc_id", "score"])
 
@@ -173,8 +174,8 @@ def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> D
 
     def clean(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for first in range(0, len(part), 1_000):
-                rows = part.slice(first, 1_000)
+            for first in range(0, len(part), PORTION_ROWS):
+                rows = part.slice(first, PORTION_ROWS)
                 yield rows.filter(pa.array(score_texts([t or "" for t in rows.column(text).to_pylist()], model) < threshold))
 
     return docs.mapInArrow(clean, docs.schema)
