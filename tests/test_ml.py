@@ -19,6 +19,7 @@ def test_all_nearest_equals_brute_force_with_duplicates(spark):
     lines = [f"{rnd.choice(['a', 'b', 'c b'])},{rnd.randint(-300, 300) / 100},{rnd.randint(-300, 300) / 100}"
              for _ in range(250)]
     lines += ["a,1,1"] * 12 + ["z,50,50"]  # a crowded location and a far outlier
+    lines += [f"d,{40 + rnd.randint(0, 40) / 100},{rnd.randint(0, 40) / 100}" for _ in range(150)] + ["f,-900,1", "f,1,7000"]
     pts = delimited.points(line_table(spark, lines))
     rows = [(r.line_id, r.label, r.x0, r.x1) for r in pts.collect()]
     want = {}
@@ -41,3 +42,15 @@ def test_naive_bayes_scores_match_hand_computation(spark):
         model, counting.whitespace_token_rows(test, keep=("doc_id",), col="text"), test.select("doc_id")).collect()}
     assert pred[9][0] == 1 and math.isclose(pred[9][1], -3.625821, rel_tol=1e-6)
     assert pred[10] == (0, math.log(0.5))
+
+
+def test_all_nearest_of_few_or_no_points(spark):
+    pts = delimited.points(line_table(spark, ["a,1,1", "b,1,1", "c,4,5"]))
+    got = sorted((r.query_line_id, r["rank"], r.neighbor_line_id, r.distance) for r in knn.all_nearest(pts, 3).collect())
+    assert got == [(1, 1, 2, 0.0), (1, 2, 3, 5.0), (2, 1, 1, 0.0), (2, 2, 3, 5.0), (3, 1, 1, 5.0), (3, 2, 2, 5.0)]
+    assert knn.all_nearest(pts.limit(0), 3).count() == 0
+
+
+def test_nearest_in_three_dimensions(spark):
+    pts = delimited.points(line_table(spark, ["A,1,1,1", "B,1,1,3", "C,0,0,0"]), 3)
+    assert [r.label for r in knn.nearest(pts, (1.0, 1.0, 2.5), 2).collect()] == ["B", "A"]
