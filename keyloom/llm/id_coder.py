@@ -38,7 +38,7 @@ class _Model:
         self.order_1, self.order_2 = np.zeros(alphabet, np.int32), np.zeros(CONTEXT_SLOTS, np.int32)
         self.counts = np.zeros(alphabet, np.int64)
         self.outcomes = np.ones((2 * CONFIDENCES**2, 3), np.int64)
-        self.seen_ids, self.seen_outcomes = np.empty((steps, lanes), np.int64), np.empty((steps, lanes), np.int64)
+        self.seen_ids, self.seen_outcomes = np.empty((steps, lanes), np.int32), np.empty((steps, lanes), np.int16)
         self.step = self.learned = 0
         self.next_refresh = 1
         self._refresh()
@@ -78,11 +78,13 @@ class _Model:
     @staticmethod
     def _learned(entry: np.ndarray, right: np.ndarray, ids: np.ndarray) -> np.ndarray:
         trust = entry & 7
-        return np.where(right, entry + (trust < 7), np.where(trust > 0, entry - 1, ids << 3))
+        return np.where(right, entry + (trust < 7), np.where(trust > 0, entry - 1, ids))
 
     def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
-        self.order_2[self.slot] = self._learned(self.entry_2, self.id_2 == ids, ids)
-        self.order_1[self.last] = self._learned(self.entry_1, self.id_1 == ids, ids)
+        short = ids.astype(np.int32)
+        fresh = short << 3
+        self.order_2[self.slot] = self._learned(self.entry_2, self.id_2 == short, fresh)
+        self.order_1[self.last] = self._learned(self.entry_1, self.id_1 == short, fresh)
         self.seen_ids[self.step], self.seen_outcomes[self.step] = ids, outcome
         self.before, self.last = self.last, ids
         self.step += 1
@@ -96,7 +98,8 @@ class _Writer:
 
     def __init__(self, lanes: int, steps: int) -> None:
         self.low, self.range = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
-        self.words, self.used = np.zeros((steps + 4, lanes), np.uint64), np.zeros(lanes, np.int64)
+        self.words, self.used = np.zeros((steps // 4 + 4, lanes), np.uint64), np.zeros(lanes, np.int64)
+        self.free = len(self.words)
 
     def put(self, lanes, start: np.ndarray, width: np.ndarray, bits: int) -> None:
         unit = self.range[lanes] >> np.uint64(bits)
@@ -114,8 +117,12 @@ class _Writer:
         low[short] <<= HALF
         size[short] <<= HALF
         self.low[lanes], self.range[lanes] = low, size
-        if len(short) and self.used.max() + 3 > len(self.words):
-            self.words = np.concatenate([self.words, np.zeros_like(self.words)])
+        self.free -= 1  # a call writes at most one word per lane
+        if self.free < 3:
+            self.free = len(self.words) - int(self.used.max())
+            if self.free < 3:
+                self.words = np.concatenate([self.words, np.zeros_like(self.words)])
+                self.free = len(self.words) // 2
 
     def finish(self) -> tuple[np.ndarray, np.ndarray]:
         """Words per lane, and all words, lane after lane."""
@@ -125,7 +132,7 @@ class _Writer:
             self.used += 1
         for row in range(self.used.max() - 1, 0, -1):
             self.words[row - 1] += self.words[row] >> HALF
-        words = (self.words & LOW_HALF).astype("<u4").T
+        words = (self.words[:self.used.max()] & LOW_HALF).astype("<u4").T
         return self.used.astype("<u4"), words[np.arange(words.shape[1]) < self.used[:, None]]
 
 
@@ -141,9 +148,11 @@ def encode_block(ids: np.ndarray) -> bytes:
     model, writer, everywhere = _Model(alphabet, lanes, steps), _Writer(lanes, steps), slice(None)
     for row in grid:
         model.predict()
-        outcome = np.where(row == model.id_2, ORDER_2, np.where(row == model.id_1, ORDER_1, ORDER_0)) + 3 * model.trust
+        missed_2 = row != model.id_2
+        missed = missed_2 & (row != model.id_1)
+        outcome = 3 * model.trust + missed_2 + missed  # ORDER_2, ORDER_1 or ORDER_0
         writer.put(everywhere, model.outcome_starts[outcome], model.outcome_widths[outcome], OUTCOME_BITS)
-        others = np.flatnonzero((row != model.id_2) & (row != model.id_1))
+        others = np.flatnonzero(missed)
         writer.put(others, model.id_starts[row[others]], model.id_widths[row[others]], ID_BITS)
         model.learn(row, outcome)
     used, words = writer.finish()

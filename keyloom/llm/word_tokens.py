@@ -8,6 +8,7 @@ ids are copied to all places where it stands.
 
 from __future__ import annotations
 
+import codecs
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,14 +19,15 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 BATCH_BYTES = 8 << 20
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 600_000
 # Words of Latin letters with only ASCII marks behind them need no Unicode
 # normalization: letters and marks can go straight to the merge model.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 # Byte-level vocabularies write each byte as a printable character: printable
 # Latin-1 bytes stand for themselves, all others for the code points from 256 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-BYTE_CHARACTERS = dict(zip([b for b in range(256) if b not in _PRINTABLE], range(256, 512)))
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+BYTE_CHARACTERS = "".join(chr(256 + _OTHERS.index(b) if b in _OTHERS else b) for b in range(256))
 
 
 class WordTokenizer:
@@ -41,24 +43,27 @@ class WordTokenizer:
         self._pool, self._used = np.empty(1 << 16, np.int32), 0
 
     def _word_ids(self, word: str) -> list[int]:
+        tokenize = self._tokenizer.model.tokenize
+        if word.isascii() and word.isalpha():
+            return [token.id for token in tokenize(word.lower())]
         plain = PLAIN_WORD.fullmatch(word)
         if not plain:
             return self._tokenizer.encode(word, add_special_tokens=False).ids
-        letters = plain[1].lower()
-        if not letters.isascii():
-            letters = letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-        ids = [token.id for token in self._tokenizer.model.tokenize(letters)]
-        return ids + [token.id for token in self._tokenizer.model.tokenize(plain[2])] if plain[2] else ids
-
-    def _add(self, word: str) -> int:
-        ids = self._word_ids(word)
-        end = self._used + len(ids)
-        if end > len(self._pool):
-            self._pool = np.concatenate([self._pool, np.empty(max(end, len(self._pool)), np.int32)])
-        self._pool[self._used:end] = ids
-        span = self._spans[word] = self._used << 32 | len(ids)
-        self._used = end
-        return span
+        letters = codecs.charmap_decode(plain[1].lower().encode(), "strict", BYTE_CHARACTERS)[0]
+        return [token.id for part in (letters, plain[2]) if part for token in tokenize(part)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Tokenize words that were not met before."""
+        spans, used, ids = self._spans, self._used, []
+        for word in words:
+            if word not in spans:
+                own = self._word_ids(word)
+                spans[word] = used + len(ids) << 32 | len(own)
+                ids += own
+        self._used = used + len(ids)
+        if self._used > len(self._pool):
+            self._pool = np.concatenate([self._pool, np.empty(max(self._used, len(self._pool)), np.int32)])
+        self._pool[used:self._used] = ids
 
     def encode(self, texts: pa.StringArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield (first row, row bounds, ids) for runs of rows; null texts count as empty.
@@ -79,8 +84,9 @@ class WordTokenizer:
         words = pc.ascii_split_whitespace(texts)
         word_bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False), dtype=np.int64)])
         coded = words.flatten().dictionary_encode()
-        known, add = self._spans, self._add
-        spans = np.array([known[w] if w in known else add(w) for w in coded.dictionary.to_pylist()], np.int64)
+        distinct = coded.dictionary.to_pylist()
+        self._learn(distinct)
+        spans = np.fromiter(map(self._spans.__getitem__, distinct), np.int64, len(distinct))
         spans = spans[coded.indices.to_numpy(zero_copy_only=False)]
         lengths = spans & 0xFFFFFFFF
         ends = np.concatenate([[0], np.cumsum(lengths)])
