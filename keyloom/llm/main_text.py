@@ -4,7 +4,7 @@ Two kinds of rules drop what is not the article. The page's markup names some of
 it: navigation, headers, footers, adverts, forms, comments and the like. The rest
 of a site's template gives itself away by repetition: every subtree outside the
 article is hashed, the hashes are counted per host over all pages, and a subtree
-that recurs on many pages of its host is deleted wherever it stands there. What an
+that recurs on a good share of its host's pages is deleted wherever it stands there. What an
 article itself contains is never judged by repetition, so quoted passages and
 copied articles stay whole.
 """
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from keyloom.session import materialize
 from keyloom.sources.tables import read_table
 
-MIN_PAGES = 3
+# A template's parts stand on at least this many pages of a host, and on this share of them.
+MIN_PAGES, MIN_SHARE = 3, 0.2
+WHOLE_PAGE = 0
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
@@ -189,27 +191,30 @@ def url_host(url: Column) -> Column:
     return F.coalesce(F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """For each page (``page_id``, ``url``) the hashes of its subtrees that recur on its host (``template``).
+def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+    """For each ``host`` the hashes of the subtrees that recur on it (``template``); hosts without any are left out.
 
-    A subtree recurs if at least ``min_pages`` different pages of the host hold it.
-    Exact copies of a page count once, so copies do not make a page its own template.
+    A subtree recurs if at least ``min_pages`` different pages of the host hold it, and
+    at least ``min_share`` of them: on a large site a few near copies of a story are no
+    template. Exact copies of a page count once. A host's list stays short, since each
+    entry takes up its share of the pages.
     """
     def subtrees(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            found = [list(parse_page(page.as_py() or "")[1]) for page in part.column("html")]
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("page_id", "url", "host", "page")), pa.array(found, pa.list_(pa.int64()))],
-                                             names=["page_id", "url", "host", "page", "subtrees"])
+            found = [[WHOLE_PAGE, *sorted(parse_page(page.as_py() or "")[1])] for page in part.column("html")]
+            yield pa.RecordBatch.from_arrays([part.column("host"), part.column("page"), pa.array(found, pa.list_(pa.int64()))],
+                                             names=["host", "page", "subtrees"])
 
-    rows = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), F.xxhash64("html").alias("page"), "html")
-    rows = rows.mapInArrow(subtrees, "page_id bigint, url string, host string, page bigint, subtrees array<bigint>")
-    rows = materialize(rows.select("page_id", "url", "host", "page", F.explode("subtrees").alias("subtree")), "subtrees")
-    recurring = (rows.select("host", "subtree", "page").distinct().groupBy("host", "subtree").count()
-                 .filter(F.col("count") >= min_pages).select("host", "subtree"))
-    return rows.join(recurring, ["host", "subtree"]).groupBy("page_id", "url").agg(F.collect_set("subtree").alias("template"))
+    rows = pages.select(url_host(F.col("url")).alias("host"), F.xxhash64("html").alias("page"), "html")
+    rows = rows.mapInArrow(subtrees, "host string, page bigint, subtrees array<bigint>").distinct()
+    counts = materialize(rows.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
+                         .filter(F.col("count") >= min_pages), "subtrees")
+    sizes = counts.filter(F.col("subtree") == WHOLE_PAGE).select("host", F.col("count").alias("pages"))
+    recurring = counts.filter(F.col("subtree") != WHOLE_PAGE).join(sizes, "host").filter(F.col("count") >= min_share * F.col("pages"))
+    return recurring.groupBy("host").agg(F.collect_list("subtree").alias("template"))
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """The main text of every page: ``page_id``, ``url``, ``text`` and ``n_chars`` (code points).
 
     ``pages`` has ``page_id``, ``url`` and ``html``. Null or empty pages give an empty
@@ -223,10 +228,9 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
                 [part.column("page_id"), part.column("url"), pa.array(found, pa.string()), pa.array(map(len, found), pa.int64())],
                 names=["page_id", "url", "text", "n_chars"])
 
-    templates = site_templates(pages, min_pages).select(F.col("page_id").alias("id"), F.col("url").alias("address"), "template")
-    same = F.col("page_id").eqNullSafe(F.col("id")) & F.col("url").eqNullSafe(F.col("address"))
-    return (pages.select("page_id", "url", "html").join(templates, same, "left").select("page_id", "url", "html", "template")
-            .mapInArrow(texts, "page_id bigint, url string, text string, n_chars bigint"))
+    templates = materialize(site_templates(pages, min_pages, min_share), "templates")
+    return (pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host")).join(templates, "host", "left")
+            .select("page_id", "url", "html", "template").mapInArrow(texts, "page_id bigint, url string, text string, n_chars bigint"))
 
 
 def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
