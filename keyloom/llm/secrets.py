@@ -6,8 +6,10 @@ Secrets without a known form are found by their randomness (``entropy``): over
 every other long string of key characters a window slides one character at a
 time, and the Shannon entropy of the characters in it follows from the counts of
 the one that enters and the one that leaves. What random keys reach and words do
-not depends on the character class, so hexadecimal and mixed strings have their
-own thresholds. Known example keys and ids that are no secrets are let through.
+not depends on the character class, so hexadecimal, mixed, lower-case and upper-case
+strings have their own thresholds. Slugs and paths are lower case with digits too, but
+broken up by marks, so keys of a single case are looked for in unbroken runs. Known
+example keys, alphabets and ids that are no secrets are let through.
 """
 
 from __future__ import annotations
@@ -27,9 +29,9 @@ MIN_ASSIGNED_CHARS = 8
 KEY_LIKE = "[A-Za-z0-9+/_-]{20,}={0,2}"
 WINDOW = 20
 # Bits per character that random strings of a class exceed in a window of 20.
-HEX_BITS, MIXED_BITS = 2.9, 3.7
+HEX_BITS, MIXED_BITS, LOWER_BITS, UPPER_BITS = 2.9, 3.7, 3.4, 3.4
 # Published example keys, placeholders, and identifiers that are not secret.
-ALLOWED = ("(?i)example|placeholder|changeme|your[_-]?(key|token|secret)"
+ALLOWED = ("(?i)example|placeholder|changeme|your[_-]?(key|token|secret)|abcdefghijklm"
            "|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|^[0-9]+$|^sha(1|256|384|512)-")
 
 SPANS = "array<struct<start:bigint,kind:int,stop:bigint>>"
@@ -86,8 +88,14 @@ def looks_random(text: Column) -> Column:
     """Whether a string of key characters has a window as random as a key of its class and is not allow-listed."""
     is_hex = text.rlike("^[0-9A-Fa-f]+$")
     mixed = text.rlike("[0-9]") & text.rlike("[a-z]") & text.rlike("[A-Z]")
+
+    def has_run(letters: str, bits: float) -> Column:
+        runs = F.regexp_extract_all(text, F.lit(f"[{letters}0-9]{{{WINDOW},}}"), F.lit(0))
+        return F.exists(runs, lambda run: run.rlike("[0-9]") & run.rlike(f"[{letters}]") & (window_entropy(run) >= bits))
+
     return (text.rlike("[0-9]") & ~text.rlike(ALLOWED)
-            & F.when(is_hex, window_entropy(text) >= HEX_BITS).when(mixed, window_entropy(text) >= MIXED_BITS).otherwise(False))
+            & F.when(is_hex, window_entropy(text) >= HEX_BITS).when(mixed & (window_entropy(text) >= MIXED_BITS), True)
+            .otherwise(has_run("a-z", LOWER_BITS) | has_run("A-Z", UPPER_BITS)))
 
 
 def secret_spans(text: Column) -> Column:
