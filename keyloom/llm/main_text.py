@@ -76,11 +76,12 @@ def _is_dropped(tag: str, attributes: str, in_article: bool) -> bool:
     found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(attributes)}
     if found.get("role") in DROPPED_ROLES or found.get("aria-hidden") == "true" or re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes):
         return True
-    if tag in ("html", "body"):
+    if tag in ("html", "body") or tag in ARTICLE:  # their classes name the page's layout or the article's topic
         return False
+    listed = DROPPED_WORDS - {"header"} if in_article else DROPPED_WORDS
     for name in f"{found.get('class', '')} {found.get('id', '')}".split():
         words = WORD.findall(name)  # cookie-bar and site_footer, but not has-sidebar
-        if words and words[0] not in LAYOUT_WORDS and (words[0] in DROPPED_WORDS or words[-1] in DROPPED_WORDS):
+        if words and words[0] not in LAYOUT_WORDS and (words[0] in listed or words[-1] in listed):
             return True
     return False
 
