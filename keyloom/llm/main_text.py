@@ -2,11 +2,11 @@
 
 Two kinds of rules drop what is not the article. The page's markup names some of
 it: navigation, headers, footers, adverts, forms, comments and the like. The rest
-of a site's template gives itself away by repetition: every subtree outside the
-article is hashed, the hashes are counted per host over all pages, and a subtree
-that recurs on a good share of its host's pages is deleted wherever it stands there. What an
-article itself contains is never judged by repetition, so quoted passages and
-copied articles stay whole.
+of a site's template gives itself away by repetition: every subtree that is left is
+hashed, the hashes are counted per host over all pages, and a subtree that recurs on
+a good share of its host's pages is deleted wherever it stands there. Inside an
+article it must recur on most pages, and an article that would lose most of its text
+is a copy and stays whole.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from keyloom.session import materialize
 from keyloom.sources.tables import read_table
 
 # A template's parts stand on at least this many pages of a host, and on this share of them.
-MIN_PAGES, MIN_SHARE = 3, 0.2
+MIN_PAGES, MIN_SHARE, MIN_ARTICLE_SHARE = 3, 0.2, 0.5
 WHOLE_PAGE = 0
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S)
@@ -60,10 +60,10 @@ WORD = re.compile(r"[a-z]+")
 
 
 class _Node:
-    __slots__ = ("tag", "dropped", "article", "parts", "number")
+    __slots__ = ("tag", "dropped", "article", "inside", "parts", "number")
 
-    def __init__(self, tag: str, dropped: bool, article: bool, number: int) -> None:
-        self.tag, self.dropped, self.article, self.number = tag, dropped, article, number
+    def __init__(self, tag: str, dropped: bool, article: str, inside: bool, number: int) -> None:
+        self.tag, self.dropped, self.article, self.inside, self.number = tag, dropped, article, inside, number
         self.parts: list[str] = []
 
 
@@ -86,17 +86,17 @@ def _is_dropped(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def parse_page(page: str) -> tuple[list[tuple[str, list[int], bool]], set[int]]:
-    """The text blocks that a page's markup does not drop, and the hashes of its block subtrees outside articles.
+def parse_page(page: str) -> tuple[list[tuple[str, list[int], str]], set[int]]:
+    """The text blocks that a page's markup does not drop, and the hashes of its block subtrees.
 
-    Of a subtree that the markup drops, only the outermost is hashed: nothing in it is left to judge.
-    A block is (text, hashes of the subtrees around it, whether it lies in an
-    article), in page order; blocks in articles have no hashes. Tolerates unclosed,
-    stray and cut-off tags.
+    A block is (text, hashes of the subtrees around it, the outermost ``article`` or
+    ``main`` it lies in or an empty string), in page order. Blocks in an article have
+    only the hashes of subtrees inside it, which are odd; all others are even. What the
+    markup drops is in no hash. Tolerates unclosed, stray and cut-off tags.
     """
-    root = _Node("", False, False, 0)
+    root = _Node("", False, "", False, 0)
     stack, nodes = [root], 1
-    blocks: list[tuple[str, list[int], bool]] = []
+    blocks: list[tuple[str, list[int], str]] = []
     hashes: dict[int, int] = {}
     pending: list[str] = []
 
@@ -105,7 +105,8 @@ def parse_page(page: str) -> tuple[list[tuple[str, list[int], bool]], set[int]]:
         pending.clear()
         if text:
             top = stack[-1]
-            blocks.append((text, [] if top.article else [node.number for node in stack[1:] if node.tag in COUNTED], top.article))
+            around = [node.number for node in stack[1:] if node.tag in COUNTED and node.inside == bool(top.article)]
+            blocks.append((text, around, top.article))
 
     def close(depth: int) -> None:
         while len(stack) > depth:
@@ -113,17 +114,16 @@ def parse_page(page: str) -> tuple[list[tuple[str, list[int], bool]], set[int]]:
             if node.tag in BLOCKS and not node.dropped:
                 flush()
             stack.pop()
-            if not node.article:
+            if not node.dropped and node.inside == bool(node.article):
                 digest = xxhash.xxh64_intdigest(f"{node.tag}\0{''.join(node.parts)}".encode("utf-8", "replace"))
-                if node.tag in COUNTED and not stack[-1].dropped:
-                    hashes[node.number] = digest - (1 << 63)
+                if node.tag in COUNTED:
+                    hashes[node.number] = (digest >> 1 << 1 | node.inside) - (1 << 63)
                 stack[-1].parts.append(f"<{digest:x}>")
 
     def add_text(text: str) -> None:
         top = stack[-1]
-        if not top.article:
-            top.parts.append(text)
         if not top.dropped:
+            top.parts.append(text)
             pending.append(html.unescape(text))
 
     at, size = 0, len(page)
@@ -161,15 +161,16 @@ def parse_page(page: str) -> tuple[list[tuple[str, list[int], bool]], set[int]]:
                 pending.append(" ")
             continue
         dropped = top.dropped or _is_dropped(tag, token[3], top.article)
-        stack.append(_Node(tag, dropped, not dropped and (top.article or tag in ARTICLE), nodes))
+        article = "" if dropped else top.article or (tag if tag in ARTICLE else "")
+        stack.append(_Node(tag, dropped, article, bool(top.article), nodes))
         nodes += 1
         if tag in RAW_TEXT:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.I).search(page, at)
             text = page[at:end.start() if end else size]
-            if not dropped and tag == "title":
-                pending.append(text)
-            elif not stack[-1].article:
+            if not dropped:
                 stack[-1].parts.append(text)
+                if tag == "title":
+                    pending.append(text)
             at = end.start() if end else size
     close(1)
     flush()
@@ -179,10 +180,19 @@ def parse_page(page: str) -> tuple[list[tuple[str, list[int], bool]], set[int]]:
 def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     """The main text of a page: its blocks, joined by blank lines, without the subtrees in ``template``.
 
-    If the page marks its article, only text in it counts. A null page is empty.
+    Only text in ``<main>`` counts if there is any, and so does text in articles if it is
+    at least half of the page's; a smaller article is a teaser beside the story. An
+    article of which the template would delete more than half stays whole. A null page
+    is empty.
     """
-    blocks = [block for block in parse_page(page or "")[0] if template.isdisjoint(block[1])]
-    marked = any(article for _, _, article in blocks)
+    def in_article(some: list[tuple[str, list[int], str]]) -> int:
+        return sum(len(text) for text, _, article in some if article)
+
+    found = parse_page(page or "")[0]
+    blocks = [block for block in found if template.isdisjoint(block[1])]
+    if 2 * in_article(blocks) < in_article(found):
+        blocks = [block for block in found if block[2] or template.isdisjoint(block[1])]
+    marked = any(article == "main" for *_, article in blocks) or 2 * in_article(blocks) >= sum(len(text) for text, *_ in blocks)
     return "\n\n".join(text for text, _, article in blocks if article or not marked)
 
 
@@ -192,26 +202,31 @@ def url_host(url: Column) -> Column:
     return F.coalesce(F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE,
+                   min_article_share: float = MIN_ARTICLE_SHARE) -> DataFrame:
     """For each ``host`` the hashes of the subtrees that recur on it (``template``); hosts without any are left out.
 
     A subtree recurs if at least ``min_pages`` different pages of the host hold it, and
-    at least ``min_share`` of them: on a large site a few near copies of a story are no
-    template. Exact copies of a page count once. A host's list stays short, since each
-    entry takes up its share of the pages.
+    at least ``min_share`` of them (inside articles ``min_article_share``): on a large site
+    a few near copies of a story are no template. Pages with the same text count once,
+    whatever the markup drops. A host's list stays short, since each entry takes up its
+    share of the pages.
     """
     def subtrees(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            found = [[WHOLE_PAGE, *sorted(parse_page(page.as_py() or "")[1])] for page in part.column("html")]
-            yield pa.RecordBatch.from_arrays([part.column("host"), part.column("page"), pa.array(found, pa.list_(pa.int64()))],
+            parsed = [parse_page(page.as_py() or "") for page in part.column("html")]
+            texts = [xxhash.xxh64_intdigest("\0".join(text for text, *_ in blocks).encode("utf-8", "replace")) - (1 << 63) for blocks, _ in parsed]
+            found = [[WHOLE_PAGE, *sorted(hashes)] for _, hashes in parsed]
+            yield pa.RecordBatch.from_arrays([part.column("host"), pa.array(texts, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
                                              names=["host", "page", "subtrees"])
 
-    rows = pages.select(url_host(F.col("url")).alias("host"), F.xxhash64("html").alias("page"), "html")
+    rows = pages.select(url_host(F.col("url")).alias("host"), "html")
     rows = rows.mapInArrow(subtrees, "host string, page bigint, subtrees array<bigint>").distinct()
     counts = materialize(rows.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
                          .filter(F.col("count") >= min_pages), "subtrees")
     sizes = counts.filter(F.col("subtree") == WHOLE_PAGE).select("host", F.col("count").alias("pages"))
-    recurring = counts.filter(F.col("subtree") != WHOLE_PAGE).join(sizes, "host").filter(F.col("count") >= min_share * F.col("pages"))
+    share = F.when(F.col("subtree").bitwiseAND(1) == 1, min_article_share).otherwise(min_share)
+    recurring = counts.filter(F.col("subtree") != WHOLE_PAGE).join(sizes, "host").filter(F.col("count") >= share * F.col("pages"))
     return recurring.groupBy("host").agg(F.collect_list("subtree").alias("template"))
 
 
