@@ -121,8 +121,8 @@ def exact_top_k(candidates: DataFrame, queries: DataFrame, k: int = 10, id_col:
     smaller id. Components count as floor(1024 x). Rows without an id, and vectors
     that are null or hold null or non-finite components, take no part; vectors of
     unequal length are compared as if the shorter ended in zeros. A candidate with
-    the query's own id is no match; other repeated rows each count. A query without
-    any candidate gives no row; other columns are ignored. Scores must fit 64 bits.
+    the query's own id is no match; other repeated rows each count, and a repeated query
+    gets its matches once per row. A query without any candidate gives no row; other columns are ignored. Scores must fit 64 bits.
     """
     found, asked = (materialize(_whole_vectors(df, id_col, vector_col).withColumn("row", F.monotonically_increasing_id()), "vectors")
                     for df in (candidates, queries))
@@ -138,7 +138,7 @@ def exact_top_k(candidates: DataFrame, queries: DataFrame, k: int = 10, id_col:
         return pd.DataFrame({"shard": [int(group["shard"].iloc[0])], "tree": [_pack(**tree._asdict())]})
 
     def gather(group: pd.DataFrame) -> pd.DataFrame:
-        packed = _pack(ids=group["id"].to_numpy(), vectors=matrix(group["vector"]), floor=np.full(len(group), NO_SCORE))
+        packed = _pack(rows=group["row"].to_numpy(), ids=group["id"].to_numpy(), vectors=matrix(group["vector"]), floor=np.full(len(group), NO_SCORE))
         return pd.DataFrame({"block": [int(group["block"].iloc[0])], "queries": [packed]})
 
     # Dealing by row number keeps shards even, whatever repeats.
@@ -153,21 +153,21 @@ def exact_top_k(candidates: DataFrame, queries: DataFrame, k: int = 10, id_col:
                 floor = asked["floor"].copy()
                 for number, _, scores in search_tree(tree, asked["vectors"], asked["ids"], k, floor):
                     floor[number] = scores[-1] if len(scores) == k else NO_SCORE
-                yield pd.DataFrame({"block": [block], "queries": [_pack(ids=asked["ids"], vectors=asked["vectors"], floor=floor)]})
+                yield pd.DataFrame({"block": [block], "queries": [_pack(rows=asked["rows"], ids=asked["ids"], vectors=asked["vectors"], floor=floor)]})
 
     def full_search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for packed, shard in part[["queries", "tree"]].itertuples(index=False):
                 asked, tree = np.load(io.BytesIO(packed)), Tree(**np.load(io.BytesIO(shard)))
                 for number, ids, scores in search_tree(tree, asked["vectors"], asked["ids"], k, asked["floor"]):
-                    yield pd.DataFrame({"query_id": asked["ids"][number], "vec_id": ids, "score": scores})
+                    yield pd.DataFrame({"row": asked["rows"][number], "query_id": asked["ids"][number], "vec_id": ids, "score": scores})
 
     # Every block of queries starts in one shard, then goes to all of them.
     first = F.pmod("block", F.lit(shards)).alias("shard")
     ready = materialize(waiting.select("*", first).join(trees, "shard").mapInPandas(first_search, "block int, queries binary"), "queries")
     pairs = ready.select("queries", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")).join(trees, "shard")
-    matches = pairs.mapInPandas(full_search, "query_id bigint, vec_id bigint, score bigint")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    matches = pairs.mapInPandas(full_search, "row bigint, query_id bigint, vec_id bigint, score bigint")
+    order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     return matches.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

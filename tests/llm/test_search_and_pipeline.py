@@ -38,6 +38,13 @@ def test_top_k_over_shards_and_odd_vectors(spark, monkeypatch):
     assert vector_search.exact_top_k(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_repeated_queries_each_get_all_matches(spark):
+    table = spark.createDataFrame([(i, [float(i)]) for i in range(1, 8)], "vec_id bigint, embedding array<double>")
+    query = table.where("vec_id = 1")
+    got = sorted((r.rank, r.vec_id) for r in vector_search.exact_top_k(table, query.union(query), k=4).collect())
+    assert got == [(rank, 8 - rank) for rank in range(1, 5) for _ in range(2)]
+
+
 def test_pipeline_keeps_clean_documents_once(spark, scratch):
     rnd = random.Random(4)
     word = lambda: "".join(rnd.choice(["ta", "mo", "ri", "se", "lu", "ven"]) for _ in range(3))
