@@ -10,6 +10,7 @@ distrust exceeds both its trust and a threshold.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,6 @@ from keyloom.sources.tables import read_table
 
 DAMPING = 0.85
 TOLERANCE = 1e-4
-MAX_ROUNDS = 50
 SEED_SHARE = 0.5
 BLOCK_RATIO = 1.0
 LINK = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/"'?#\s>]+)"""
@@ -60,13 +60,17 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count("*").cast("double").alias("weight")))
 
 
+def most_rounds(damping: float, tolerance: float) -> int:
+    """After how many rounds scores surely move by less than ``tolerance``: by 2 at most at first, then by ``damping`` of that each round."""
+    return math.ceil(math.log(tolerance / 2) / math.log(damping)) + 1
+
+
 def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalized PageRank: ``host`` and ``score``, starting from and returning to the ``seeds``.
 
     All scores add up to one. What reaches a host without links returns to the seeds.
-    Rounds end when scores move by less than ``tolerance`` in total, which takes at
-    most log(tolerance) / log(damping) rounds plus a few. Without seeds there are no
-    scores.
+    Rounds end when scores move by less than ``tolerance`` in total. Without seeds there
+    are no scores.
     """
     total = seeds.count()
     if not total:
@@ -75,7 +79,7 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, toleran
     out = links.groupBy("source").agg(F.sum("weight").alias("out"))
     links = materialize(links.join(out, "source").select("source", "target", (F.col("weight") / F.col("out")).alias("share")), "links")
     scores = home.select("host", F.col("home").alias("score"))
-    for _ in range(MAX_ROUNDS):
+    for _ in range(most_rounds(damping, tolerance)):
         flow = (links.join(scores, links["source"] == scores["host"])
                 .groupBy("target").agg(F.sum(F.col("score") * F.col("share") * damping).alias("flow"))
                 .withColumnRenamed("target", "host"))
@@ -105,10 +109,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule] = RULES, ratio: float = BLOCK
     share = lambda verdict: F.avg(F.coalesce(F.col("fit.verdict") == verdict, F.lit(False)).cast("double"))
     hosts = materialize(judged.filter("host != ''").groupBy("host").agg(share("allow").alias("allowed"), share("block").alias("blocked")), "hosts")
     links = materialize(host_links(pages), "links")
-    trust = spread(links, hosts.filter(F.col("allowed") > SEED_SHARE).select("host"))
-    backwards = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
-    distrust = spread(backwards, hosts.filter(F.col("blocked") > SEED_SHARE).select("host"))
     floor = ratio / max(1, hosts.count())
+    # What later rounds could still move stays below a tenth of the threshold.
+    tolerance = min(TOLERANCE, 0.1 * floor * (1 - DAMPING) / DAMPING) if floor > 0 else TOLERANCE
+    trust = spread(links, hosts.filter(F.col("allowed") > SEED_SHARE).select("host"), tolerance=tolerance)
+    backwards = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
+    distrust = spread(backwards, hosts.filter(F.col("blocked") > SEED_SHARE).select("host"), tolerance=tolerance)
     bad = (distrust.withColumnRenamed("score", "distrust").join(trust.withColumnRenamed("score", "trust"), "host", "left")
            .filter((F.col("distrust") > F.coalesce("trust", F.lit(0.0))) & (F.col("distrust") >= floor)).select("host", F.lit("block").alias("standing")))
     return judged.join(bad, "host", "left").select(
