@@ -68,13 +68,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return path
 
 
+def _remove(folder: str) -> None:
+    store, path = fs.FileSystem.from_uri(folder)
+    if store.get_file_info(path).type == fs.FileType.Directory:
+        store.delete_dir(path)
+
+
 @atexit.register
 def remove_scratch() -> None:
     """Remove the working folders this process has made; results that still read them become unusable."""
     while _made:
-        store, path = fs.FileSystem.from_uri(_made.pop())
-        if store.get_file_info(path).type == fs.FileType.Directory:
-            store.delete_dir(path)
+        _remove(_made.pop())
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -89,6 +93,23 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Rounds:
+    """Successive versions of an intermediate table: once a new one is written, the one before is deleted."""
+
+    def __init__(self, label: str) -> None:
+        self.label, self.last = label, None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """``materialize`` the next version. Only the newest version can be read afterwards."""
+        path = scratch_path(df.sparkSession, self.label)
+        df.write.parquet(path)
+        if self.last:
+            _made.remove(self.last)
+            _remove(self.last)
+        self.last = path
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, in any store that Spark reads."""
     try:
