@@ -14,6 +14,8 @@ example keys, alphabets and ids that are no secrets are let through.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,27 +63,28 @@ def window_entropy(text: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``window`` characters of ``text``.
 
     With n_c occurrences of c in the window, the entropy is log2(window) less the
-    sum of n_c log2(n_c) over the window. One step changes two of the counts.
-    Null for shorter texts.
+    sum of n_c log2(n_c) over the window. One step changes two of the counts, so the
+    time grows with the text's length only. Null for texts shorter than the window.
     """
-    def weight(n: Column) -> Column:
-        return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
-
-    def count(letter: Column, within: Column) -> Column:
-        return F.char_length(within) - F.char_length(F.replace(within, letter, F.lit("")))
-
-    def step(state: Column, at: Column) -> Column:
-        full = at > window
-        before = F.when(full, text.substr(at - window, F.lit(window))).otherwise(text.substr(F.lit(1), at - 1))
-        leaving, kept = text.substr(at - window, F.lit(1)), F.when(full, text.substr(at - window + 1, F.lit(window - 1))).otherwise(before)
-        out, into = count(leaving, before), count(text.substr(at, F.lit(1)), kept)
-        total = state["total"] + F.when(full, weight(out - 1) - weight(out)).otherwise(0.0) + weight(into + 1) - weight(into)
-        return F.struct(total.alias("total"), F.when(at >= window, F.least(state["lowest"], total)).otherwise(state["lowest"]).alias("lowest"))
-
-    first = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("double").alias("lowest"))
-    length = F.char_length(text)
-    return F.when(length >= window, F.aggregate(
-        F.sequence(F.lit(1), length), first, step, lambda s: F.log2(F.lit(float(window))) - s["lowest"] / window))
+    terms = [0.0, *(n * math.log2(n) for n in range(1, window + 1))]
+    changes = F.array(*[F.lit(high - low) for low, high in zip(terms, terms[1:])])
+    count = lambda within, letter, size: F.lit(size) - F.char_length(F.replace(within, letter, F.lit("")))
+
+    def step(state: Column, letter: Column) -> Column:
+        within, kept = state["within"], F.substring(state["within"], 2, window - 1)
+        total = (state["total"] - F.get(changes, count(within, F.left(within, F.lit(1)), window) - 1)
+                 + F.get(changes, count(kept, letter, window - 1)))
+        return F.struct(F.concat(kept, letter).alias("within"), total.alias("total"), (state["read"] + 1).alias("read"))
+
+    def lowest(state: Column, letter: Column) -> Column:
+        new = step(state["last"], letter)
+        return F.struct(new.alias("last"), F.when(state["last"]["read"] >= window, F.least(state["lowest"], state["last"]["total"])).alias("lowest"))
+
+    # The window starts out full of characters that differ from each other; they leave it one by one.
+    start = F.struct(F.lit("".join(chr(0xE000 + k) for k in range(window))).alias("within"), F.lit(0.0).alias("total"), F.lit(0).alias("read"))
+    first = F.struct(start.alias("last"), F.lit(None).cast("double").alias("lowest"))
+    bits = lambda state: F.log2(F.lit(float(window))) - F.least(state["lowest"], state["last"]["total"]) / window
+    return F.when(F.char_length(text) >= window, F.aggregate(F.split(text, ""), first, lowest, bits))
 
 
 def looks_random(text: Column) -> Column:
