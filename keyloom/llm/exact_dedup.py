@@ -9,7 +9,8 @@ with the logarithm of the longest text that has a near twin.
 
 A group of copies may hold a third of all rows: counting is combined before
 each shuffle, and members find their group by an ordinary equality join, whose
-crowded partitions adaptive execution splits.
+crowded partitions adaptive execution splits. It can do so because the groups are
+written before the join; small group tables go to every task instead.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ def equal_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     # First split: where the text ends, and its first bytes.
     shared = rows.groupBy("n_bytes", "digit").count().filter("count > 1").select("n_bytes", "digit", F.lit(True).alias("shared"))
+    shared = materialize(shared, "radix-groups")
     split = rows.join(shared, ["n_bytes", "digit"], "left")
     ended = F.col("n_bytes") <= FIRST_BYTES
     split = split.select(
@@ -57,7 +59,7 @@ def equal_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Texts that ended within the first bytes: the prefix is the whole text.
     alone = split.filter("prefix IS NULL").select(*kept, F.lit(None).cast("long").alias("twin_group"))
     short = split.filter("prefix IS NOT NULL AND rest IS NULL")
-    names = short.groupBy("prefix").agg(F.min("row").alias("twin_group"))
+    names = materialize(short.groupBy("prefix").agg(F.min("row").alias("twin_group")), "radix-groups")
     done = [alone, short.join(names, "prefix").select(*kept, "twin_group")]
 
     live = split.filter("rest IS NOT NULL").withColumn("parent", F.concat(F.col("n_bytes").cast("string").cast("binary"), F.lit(":").cast("binary"), "prefix"))
@@ -65,6 +67,7 @@ def equal_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     while not live.isEmpty():
         digits = live.withColumn("digit", F.expr(f"substring(rest, 1, {width})"))
         groups = digits.groupBy("parent", "digit").agg(F.min("row").alias("twin_group"), F.count("*").alias("size"))
+        groups = materialize(groups, "radix-groups")
         over = F.col("n_bytes") <= offset + width
         split = digits.join(groups, ["parent", "digit"]).select(
             *kept, "n_bytes", F.when(F.col("size") > 1, F.col("twin_group")).alias("twin_group"),
@@ -88,7 +91,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     twins = rows.filter("twin_group IS NOT NULL")
     order = F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     best = twins.groupBy("twin_group").agg(F.count("*").alias("group_size"), F.min(order).alias("best"))
-    best = best.select("twin_group", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("keep_row"))
+    best = materialize(best.select("twin_group", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("keep_row")), "best")
     columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
     return (twins.join(best, "twin_group").withColumn("kept", F.col("row") == F.col("keep_row")).select(columns)
             .unionByName(rows.filter("twin_group IS NULL")
