@@ -85,9 +85,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies
     drawn = materialize(drawn.withColumn("fits", fits), "drawn")
     # What is still missing is smaller than the next document; the one closest to it in size completes the source.
     missing = drawn.groupBy("number").agg((F.first("rest") - F.coalesce(F.max(F.when(F.col("fits"), F.col("filled"))), F.lit(0))).alias("missing"))
+    missing = materialize(missing, "missing")
     miss = F.abs(F.col("size") - F.col("missing"))
     last = (drawn.where("NOT fits").join(missing, "number").where(miss < F.col("missing"))
             .groupBy("number").agg(F.min_by("row", F.struct(miss, "turn", "row")).alias("last")))
+    last = materialize(last, "last")
     taken = F.col("fits") & (F.col("rest") > 0) | F.coalesce(F.col("row") == F.col("last"), F.lit(False))
     return drawn.join(last, "number", "left").select(
         "doc_id", "source", "size", "source_size", "target", (F.col("whole") + taken.cast("int")).cast("int").alias("copies"))
