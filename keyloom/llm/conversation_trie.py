@@ -39,7 +39,7 @@ def prefixes(turns: DataFrame) -> DataFrame:
     said = turns.where("conv_id IS NOT NULL").select(
         "conv_id", "turn", F.sha2(F.concat(F.octet_length(role), F.lit(":"), role, text), 256).alias("said"),
         F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("words"), F.lit(1).alias("one"))
-    placed = running_total(in_blocks(said, ["conv_id", F.col("turn").asc_nulls_first(), "said"]), ["conv_id"], {"depth": "one"})
+    placed = running_total(in_blocks(materialize(said, "turns"), ["conv_id", F.col("turn").asc_nulls_first(), "said"]), ["conv_id"], {"depth": "one"})
     digest = placed.withColumn("digest", F.md5(F.concat_ws(" ", "depth", "said")))
     parts = digest.select("conv_id", "position", "block", "depth", "words", *[
         F.conv(F.substring("digest", 8 * k + 1, 8), 16, 10).cast("bigint").alias(part) for k, part in enumerate(PARTS)])
