@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.filters import below, chain
-from keyloom.plans.common import lines, publish
-from keyloom.sources import delimited, sinks
+from keyloom.plans.common import lines, publish, quarantine_path
+from keyloom.session import require_free, scratch_path
+from keyloom.sources import delimited, sinks, sorted_file
 from keyloom.sources import measurements as m
 from keyloom.sources.tables import read_table
 from keyloom.sources.tagged import read_tagged as tag_sources
@@ -49,10 +50,7 @@ def reduce_side_join(spark: SparkSession, tables_dir: str, out: str | None = Non
     right = delimited.key_value(right_src).select(
         F.col("line_id").alias("right_line_id"), "key", F.col("rest").alias("right_rest"))
     result = left.join(right, "key").select("left_line_id", "right_line_id", "key", "left_rest", "right_rest")
-    malformed = None
-    if out:
-        malformed = delimited.key_value_malformed(left_src).withColumn("side", F.lit("left")).unionByName(
-            delimited.key_value_malformed(right_src).withColumn("side", F.lit("right")))
+    malformed = _malformed_sides(left_src, right_src) if out else None
     return publish(result, out, overwrite,
                    lambda df, p, o: sinks.write_text(df.select(F.concat(
                        F.col("key"), F.lit("\t"), F.col("left_rest"), F.lit(","), F.col("right_rest")
@@ -60,6 +58,32 @@ def reduce_side_join(spark: SparkSession, tables_dir: str, out: str | None = Non
                    malformed=malformed)
 
 
+def key_range_lookup_join(spark: SparkSession, tables_dir: str, descriptions: str | None = None, out: str | None = None,
+                          overwrite: bool = False) -> DataFrame:
+    """Reading lines joined to side lines through a key-sorted file of the side lines.
+
+    The file is written to ``descriptions`` (by default to the working folder). Only the
+    parts of it that can hold a key of the readings are read, which pays when a few
+    readings meet a large file of descriptions.
+    """
+    left_src, right_src = (lines(spark, tables_dir, name, ["line_id", "line"]) for name in (READINGS, SIDE))
+    malformed = _malformed_sides(left_src, right_src) if out else None
+    if out:
+        require_free(spark, overwrite, out, quarantine_path(out))
+    descriptions = descriptions or scratch_path(spark, "descriptions")
+    right = delimited.key_value(right_src).select("key", F.col("line_id").alias("right_line_id"), F.col("rest").alias("right_rest"))
+    sorted_file.write_sorted(right, "key", descriptions, overwrite)
+    left = delimited.key_value(left_src).select(F.col("line_id").alias("left_line_id"), "key", F.col("rest").alias("left_rest"))
+    result = sorted_file.lookup_join(left, descriptions, "key").select("left_line_id", "right_line_id", "key", "left_rest", "right_rest")
+    return publish(result, out, overwrite, sinks.write_table, malformed=malformed)
+
+
+def _malformed_sides(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Lines of both inputs without a separator, with ``line_id``, ``reason`` and ``side``."""
+    return delimited.key_value_malformed(left).withColumn("side", F.lit("left")).unionByName(
+        delimited.key_value_malformed(right).withColumn("side", F.lit("right")))
+
+
 def _orgs_and_cities(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     tagged = read_tagged(spark, tables_dir)
     orgs = delimited.field_pairs(tagged.where(F.col("tag") == "org"), "org", "city_id", "\t").withColumnRenamed(
