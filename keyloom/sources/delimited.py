@@ -46,6 +46,19 @@ def field_pairs(lines: DataFrame, first: str, second: str, sep: str = "\t",
     )
 
 
+def leading_fields(lines: DataFrame, names: list[str], sep: str = ",", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """The first fields of lines that have at least as many as ``names``; others dropped."""
+    return (lines.select(*keep, split_all(strip_cr(F.col("line")), sep).alias("_f")).where(F.size("_f") >= len(names))
+            .select(*keep, *[F.get("_f", F.lit(n)).alias(name) for n, name in enumerate(names)]))
+
+
+def too_short(lines: DataFrame, fields: int, sep: str = ",") -> DataFrame:
+    """Lines with fewer than ``fields`` fields, with ``line_id`` and a reason."""
+    line = strip_cr(F.col("line"))
+    return lines.where(F.size(split_all(line, sep)) < fields).select(
+        "line_id", F.when(line == "", "blank").otherwise("too_few_fields").alias("reason"))
+
+
 def edges(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """``child<TAB>parent`` lines where both names exist and are non-empty."""
     return field_pairs(lines, "child", "parent", "\t", keep).where(
