@@ -9,10 +9,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from keyloom.plans import bloom_jobs, file_jobs, graph_jobs, join_jobs, measurement_jobs, ml_jobs, report_jobs, text_jobs
+from keyloom.plans import bloom_jobs, cube_jobs, file_jobs, graph_jobs, join_jobs, measurement_jobs, ml_jobs, report_jobs, text_jobs
 from keyloom.session import build_session
 
-MODULES = [text_jobs, measurement_jobs, join_jobs, graph_jobs, ml_jobs, bloom_jobs, file_jobs, report_jobs]
+MODULES = [text_jobs, measurement_jobs, join_jobs, graph_jobs, ml_jobs, bloom_jobs, cube_jobs, file_jobs, report_jobs]
 
 
 def jobs() -> dict:
