@@ -27,8 +27,10 @@ from keyloom.sources.tables import read_table
 MIN_PAGES, MIN_SHARE, MIN_ARTICLE_SHARE = 3, 0.2, 0.5
 WHOLE_PAGE = 0
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S)
-ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+# A quotation mark opens a value only right after the equals sign; elsewhere it is a character like any other.
+VALUE = r"""=\s*+(?:"[^"]*"|'[^']*'|[^\s>]*+)"""
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:{VALUE}|[^>=])*+)(?:>|\Z)", re.S)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 
 # Elements by what the HTML standard says about their content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -54,6 +56,8 @@ DROPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs "
     "header footer masthead sidebar aside widget cookie cookies consent gdpr notice notices banner popup modal newsletter "
     "subscribe signup login comment comments disqus replies respond share sharing social related recommended pagination pager".split())
+# Comments and adverts can outweigh a short story, so these words are always believed.
+CERTAIN_WORDS = frozenset("ad ads advert adverts advertisement advertising comment comments disqus replies respond".split())
 LAYOUT_WORDS = frozenset("has with no is".split())
 ARTICLE = frozenset(["article", "main"])
 WORD = re.compile(r"[a-z]+")
@@ -62,39 +66,47 @@ WORD = re.compile(r"[a-z]+")
 class _Node:
     __slots__ = ("tag", "dropped", "article", "inside", "parts", "number")
 
-    def __init__(self, tag: str, dropped: bool, article: str, inside: bool, number: int) -> None:
+    def __init__(self, tag: str, dropped: int, article: str, inside: bool, number: int) -> None:
         self.tag, self.dropped, self.article, self.inside, self.number = tag, dropped, article, inside, number
         self.parts: list[str] = []
 
 
-def _is_dropped(tag: str, attributes: str, in_article: bool) -> bool:
+# Why an element is dropped: what it is, or only how its classes call it.
+KEPT, FIRMLY, BY_NAME = 0, -1, 1
+
+
+def _is_dropped(tag: str, attributes: str, in_article: bool) -> int:
     # Inside an article, a header holds its headline.
     if tag in DROPPED and not (tag == "header" and in_article):
-        return True
+        return FIRMLY
     if "=" not in attributes and "hidden" not in attributes:
-        return False
+        return KEPT
     found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(attributes)}
     if found.get("role") in DROPPED_ROLES or found.get("aria-hidden") == "true" or re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes):
-        return True
+        return FIRMLY
     if tag in ("html", "body") or tag in ARTICLE:  # their classes name the page's layout or the article's topic
-        return False
+        return KEPT
     listed = DROPPED_WORDS - {"header"} if in_article else DROPPED_WORDS
     for name in f"{found.get('class', '')} {found.get('id', '')}".split():
         words = WORD.findall(name)  # cookie-bar and site_footer, but not has-sidebar
         if words and words[0] not in LAYOUT_WORDS and (words[0] in listed or words[-1] in listed):
-            return True
-    return False
+            return FIRMLY if CERTAIN_WORDS & {words[0], words[-1]} else BY_NAME
+    return KEPT
 
 
-def parse_page(page: str) -> tuple[list[tuple[str, list[int], str]], set[int]]:
+def parse_page(page: str, misnamed: frozenset[int] = frozenset()) -> tuple[list[tuple[str, list[int], str]], set[int]]:
     """The text blocks that a page's markup does not drop, and the hashes of its block subtrees.
 
     A block is (text, hashes of the subtrees around it, the outermost ``article`` or
     ``main`` it lies in or an empty string), in page order. Blocks in an article have
     only the hashes of subtrees inside it, which are odd; all others are even. What the
     markup drops is in no hash. Tolerates unclosed, stray and cut-off tags.
+
+    On a page without an article, an element that only its classes call a menu, a promotion or the
+    like stays if it holds more than half of the text; the page is then read again with its number in ``misnamed``.
     """
-    root = _Node("", False, "", False, 0)
+    root = _Node("", KEPT, "", False, 0)
+    lost: dict[int, int] = {}
     stack, nodes = [root], 1
     blocks: list[tuple[str, list[int], str]] = []
     hashes: dict[int, int] = {}
@@ -125,6 +137,8 @@ def parse_page(page: str) -> tuple[list[tuple[str, list[int], str]], set[int]]:
         if not top.dropped:
             top.parts.append(text)
             pending.append(html.unescape(text))
+        elif top.dropped > 0:
+            lost[top.dropped] = lost.get(top.dropped, 0) + len("".join(text.split()))
 
     at, size = 0, len(page)
     while at < size:
@@ -160,7 +174,11 @@ def parse_page(page: str) -> tuple[list[tuple[str, list[int], str]], set[int]]:
             if tag == "br" and not top.dropped:
                 pending.append(" ")
             continue
-        dropped = top.dropped or _is_dropped(tag, token[3], top.article)
+        dropped = _is_dropped(tag, token[3], top.article) if top.dropped != FIRMLY else FIRMLY
+        if dropped == BY_NAME:
+            dropped = KEPT if nodes in misnamed else nodes
+        if dropped != FIRMLY:
+            dropped = top.dropped or dropped
         article = "" if dropped else top.article or (tag if tag in ARTICLE else "")
         stack.append(_Node(tag, dropped, article, bool(top.article), nodes))
         nodes += 1
@@ -174,14 +192,18 @@ def parse_page(page: str) -> tuple[list[tuple[str, list[int], str]], set[int]]:
             at = end.start() if end else size
     close(1)
     flush()
+    kept = sum(len("".join(text.split())) for text, *_ in blocks)
+    wrong = {node for node, size in lost.items() if 2 * size > kept + sum(lost.values())}
+    if wrong and not any(article for *_, article in blocks):
+        return parse_page(page, misnamed | wrong)
     return [(text, [hashes[n] for n in around], article) for text, around, article in blocks], set(hashes.values())
 
 
 def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     """The main text of a page: its blocks, joined by blank lines, without the subtrees in ``template``.
 
-    Only text in ``<main>`` counts if there is any, and so does text in articles if it is
-    at least half of the page's; a smaller article is a teaser beside the story. An
+    Only text in ``<main>`` and in articles counts if there is any in ``<main>``, or if
+    articles hold at least half of the page's; a smaller article is a teaser beside the story. An
     article of which the template would delete more than half stays whole. A null page
     is empty.
     """
