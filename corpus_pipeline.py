@@ -1,13 +1,15 @@
 """Prepare the ``documents`` table for language-model training, stage by stage.
 
 Toxic documents go first, then exact and near copies; secrets in what is left are
-masked, and the result is packed into training sequences. Each stage reads what
-the stage before it wrote, so a run can be inspected or resumed at any stage.
+masked, and the result is packed into training sequences with their token ids. Each
+stage reads what the stage before it wrote. With a working folder of its own, a run that
+was stopped goes on after its last finished stage.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from keyloom.llm.packing import pack_documents
 from keyloom.llm.secrets import redact_secrets
 from keyloom.llm.simhash import near_duplicates
 from keyloom.llm.toxicity import drop_toxic, fit_toxicity, held_out
-from keyloom.session import materialize
+from keyloom.session import materialize, path_exists
 from keyloom.sources.tables import read_table
 
 
@@ -46,8 +48,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens in sequences of at most 4096; the vocabulary lies in the folder TOKENIZER_DIR."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """The documents' token ids in sequences of at most 4096; the vocabulary lies in the folder TOKENIZER_DIR."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
@@ -59,9 +61,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table; every stage's result is written to the shared working folder."""
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table and return the last one's result.
+
+    Every stage's result is written to the folder ``work`` and stays there; stages that an earlier run
+    finished in it are not repeated, so use a new folder for new documents. By default
+    the results lie in the shared working folder, which is removed when the process ends.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"stage-{name}")
+        if work is None:
+            docs = materialize(stage(spark, docs, sf_dir), f"stage-{name}")
+            continue
+        # An attempt has a folder of its own; the note that names it is written when it is complete.
+        note = f"{work}/{name}-finished"
+        if not path_exists(spark, note) or not (finished := spark.read.text(note).head(1)):
+            attempt = f"{work}/{name}-{uuid.uuid4().hex[:12]}"
+            stage(spark, docs, sf_dir).write.parquet(attempt)
+            finished = spark.createDataFrame([(attempt,)], "value string")
+            finished.write.mode("append").text(note)
+            finished = finished.head(1)
+        docs = spark.read.parquet(finished[0].value)
     return docs

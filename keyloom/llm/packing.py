@@ -71,11 +71,11 @@ def best_fit(lengths: np.ndarray, max_tokens: int = SEQUENCE_TOKENS, max_documen
 
 
 def document_pieces(docs: DataFrame, vocabulary_file: str, max_tokens: int = SEQUENCE_TOKENS,
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """Tokenize whole texts, end each with the separator id and cut only what is longer than a sequence.
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and
-    ``ids_crc32`` (of the ids as little-endian unsigned 32-bit numbers).
+    ``ids_crc32`` (of the ids as little-endian unsigned 32-bit numbers); ``with_ids`` adds the ``ids``.
     """
     docs.sparkSession.sparkContext.addFile(vocabulary_file)
     name = os.path.basename(vocabulary_file)
@@ -84,19 +84,23 @@ def document_pieces(docs: DataFrame, vocabulary_file: str, max_tokens: int = SEQ
         tokenizer = load_tokenizer(SparkFiles.get(name))
         for part in parts:
             for first, bounds, ids in tokenizer.encode(part.column(1)):
-                rows = []
+                rows, documents = [], []
                 for row, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:]), first):
                     document = np.append(ids[lo:hi], SEPARATOR_ID).astype("<u4")
+                    if with_ids:
+                        documents.append(document)
                     rows += [(row, piece, start, min(max_tokens, len(document) - start), zlib.crc32(document[start:start + max_tokens]))
                              for piece, start in enumerate(range(0, len(document), max_tokens))]
                 row, piece, start, length, crc = map(np.array, zip(*rows))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                     pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                columns = [part.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+                           pa.array(length, pa.int64()), pa.array(crc, pa.int64())]
+                if with_ids:
+                    ends = np.append(0, np.cumsum(length)).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(documents).astype(np.int32))))
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:len(columns)])
 
     return docs.select("doc_id", F.col(text_col).alias("text")).mapInArrow(
-        batches, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
+        batches, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + (", ids array<int>" if with_ids else ""))
 
 
 def _pack_groups(pieces: DataFrame, groups: int, max_tokens: int, **limits) -> DataFrame:
@@ -121,10 +125,11 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, group_piec
 
     ``limits`` are those of ``best_fit`` (``max_documents``, ``max_attention``,
     ``weights``, ``rule``). An empty table gives an empty result; rows that repeat
-    each other are packed each for itself.
+    each other are packed each for itself. A column ``ids`` stays aside while places are chosen.
     """
     columns = pieces.columns
-    pieces = materialize(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    stored = materialize(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    pieces = stored.drop("ids")
     groups = max(1, math.ceil(pieces.count() / group_pieces))
     packed = materialize(_pack_groups(pieces, groups, max_tokens, **limits), "packed")
     if groups > 1:
@@ -132,16 +137,18 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, group_piec
         loose = packed.filter(slack)
         again = max(1, math.ceil(loose.count() / group_pieces))
         packed = packed.filter(~slack).unionByName(_pack_groups(loose, again, max_tokens, **limits))
+    if "ids" in columns:
+        packed = packed.join(stored.select("row", "ids"), "row")
     return packed.select(*columns, F.col("pack").alias("sequence_id"), "offset")
 
 
-def pack_documents(docs: DataFrame, vocabulary_file: str, max_tokens: int = SEQUENCE_TOKENS, **limits) -> DataFrame:
-    """Tokenize and pack documents: one row per piece with its place in a sequence.
+def pack_documents(docs: DataFrame, vocabulary_file: str, max_tokens: int = SEQUENCE_TOKENS, with_ids: bool = False, **limits) -> DataFrame:
+    """Tokenize and pack documents: one row per piece with its place in a sequence, and its token ids if wanted.
 
     A null text counts as empty and takes one token, its separator. Other columns
     are ignored. Offsets in a sequence leave no gap.
     """
-    return pack_pieces(document_pieces(docs, vocabulary_file, max_tokens), max_tokens, **limits)
+    return pack_pieces(document_pieces(docs, vocabulary_file, max_tokens, with_ids=with_ids), max_tokens, **limits)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

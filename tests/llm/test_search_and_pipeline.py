@@ -2,8 +2,10 @@
 
 import math
 import random
+import zlib
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from keyloom.llm import vector_search
@@ -70,3 +72,25 @@ def test_pipeline_keeps_clean_documents_once(spark, scratch):
     assert masked.text == "made up: [SECRET] end" and masked.n_chars == len(masked.text)
     packed = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(seen["secrets"])
+    assert all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in packed.collect())
+
+
+def test_pipeline_goes_on_where_it_stopped(spark, scratch, monkeypatch):
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(5)], "doc_id bigint, text string")
+    write_table(spark, scratch, "documents", docs)
+    calls, broken = [], [True]
+
+    def second(spark, docs, tables):
+        calls.append("second")
+        if broken:
+            raise RuntimeError("stopped")
+        return docs.where("doc_id > 1")
+
+    stages = [("first", lambda spark, docs, tables: calls.append("first") or docs.where("doc_id > 0")), ("second", second)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, scratch, work=scratch + "/work")
+    broken.clear()
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, scratch, work=scratch + "/work").count() == 3
+    assert calls == ["first", "second", "second"]
