@@ -1,80 +1,46 @@
 """Binary SequenceFiles of (bigint key, string value) records.
 
-PySpark picks a Writable class per Python value, so small and large integers
-would get different key classes. Column expressions therefore lay out each record's
-bytes (a LongWritable is 8 big-endian bytes; a Text is a variable-length byte count
-followed by UTF-8), and Spark hands them to the binary output format, whose header
-still names LongWritable and Text. NULL values cannot be Text, so records with a
-NULL value go to a separate file whose header names NullWritable. Readers take the
-column types from the headers.
+PySpark chooses the key type by the size of each number, and a file has one key type only. Records
+therefore lie in separate files: keys within 32 bits and larger ones, with and without a value. Any SequenceFile reader can read them; ``read_sequence_file`` reads all of
+them together, with keys as bigint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.session import path_exists, require_free
 
-_BINARY_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileAsBinaryOutputFormat"
-_BYTES = "org.apache.hadoop.io.BytesWritable"
-_KEY_CLASS_CONF = "mapreduce.output.seqbinaryoutputformat.key.class"
-_VALUE_CLASS_CONF = "mapreduce.output.seqbinaryoutputformat.value.class"
-# Column types of the Writable classes that Spark reads.
-_COLUMN_TYPES = {
-    "LongWritable": "bigint", "IntWritable": "int", "Text": "string", "DoubleWritable": "double",
-    "FloatWritable": "float", "BooleanWritable": "boolean", "BytesWritable": "binary",
-}
-
-
-def long_bytes(number: Column) -> Column:
-    """A 64-bit integer as 8 big-endian bytes."""
-    return F.unhex(F.lpad(F.hex(number), 16, "0"))
-
-
-def text_bytes(text: Column) -> Column:
-    """UTF-8 bytes behind their count: one byte up to 127, else a marker for the count's length and the count."""
-    size = F.octet_length(text)
-    digits = F.ceil(F.length(F.hex(size)) / 2).cast("int")
-    count = F.when(size <= 127, F.lpad(F.hex(size), 2, "0")).otherwise(
-        F.concat(F.hex(F.lit(144) - digits), F.lpad(F.hex(size), 2 * digits, F.lit("0"))))
-    return F.concat(F.unhex(count), F.encode(text, "UTF-8"))
-
-
-def _save(records: DataFrame, path: str, value_class: str) -> None:
-    pairs = records.rdd.map(lambda record: (bytearray(record[0]), bytearray(record[1])))
-    pairs.saveAsNewAPIHadoopFile(path, _BINARY_FORMAT, keyClass=_BYTES, valueClass=_BYTES, conf={
-        _KEY_CLASS_CONF: "org.apache.hadoop.io.LongWritable", _VALUE_CLASS_CONF: f"org.apache.hadoop.io.{value_class}"})
+# Written last; names the folder with the current records.
+CURRENT = "current"
 
 
 def write_sequence_file(df: DataFrame, key: str, value: str, path: str, overwrite: bool = False) -> None:
     """Write (bigint key, string value) rows as SequenceFiles under ``path``.
 
-    ``path/text`` holds records with a value, ``path/null`` those whose value
-    is NULL. Existing output is replaced only with ``overwrite``.
+    Existing output is replaced only with ``overwrite``, and only once the new records are complete: they
+    are written beside the old ones, and then become the current ones. The old ones stay in their
+    folder ``records-...`` for readers that are still at work. NULL keys are refused.
     """
     spark = df.sparkSession
     require_free(spark, overwrite, path)
-    rows = df.select(F.col(key).cast("bigint").alias("k"), F.col(value).cast("string").alias("v"))
-    rows = rows.withColumn("k", F.when(F.col("k").isNull(), F.raise_error("SequenceFile keys must not be NULL").cast("bigint")).otherwise(F.col("k")))
-    if path_exists(spark, path):
-        spark.range(0).write.mode("overwrite").parquet(path)  # an empty folder in place of the old output
-    _save(rows.where("v IS NOT NULL").select(long_bytes(F.col("k")), text_bytes(F.col("v"))), path + "/text", "Text")
-    _save(rows.where("v IS NULL").select(long_bytes(F.col("k")), F.lit(b"")), path + "/null", "NullWritable")
-
-
-def header_types(spark: SparkSession, path: str) -> tuple[str, str]:
-    """Column types of key and value, from the class names in a file's header."""
-    header = spark.read.option("lineSep", "\0").text(path).first()[0]
-    classes = [name for name in _COLUMN_TYPES if f"io.{name}" in header]
-    key, *value = sorted(classes, key=lambda name: header.index(f"io.{name}"))
-    if header.count(f"io.{key}") > 1:
-        value = [key]
-    return _COLUMN_TYPES[key], _COLUMN_TYPES[value[0]] if value else "void"
+    key_column = F.col(key).cast("bigint")
+    refused = F.raise_error("SequenceFile keys must not be NULL").cast("bigint")
+    rows = df.select(F.when(key_column.isNull(), refused).otherwise(key_column).alias("k"), F.col(value).cast("string").alias("v"))
+    small, empty = F.col("k").between(-(1 << 31), (1 << 31) - 1), F.col("v").isNull()
+    version = f"records-{uuid.uuid4().hex[:12]}"
+    for name, chosen in (("small", small & ~empty), ("large", ~small & ~empty), ("small-null", small & empty), ("large-null", ~small & empty)):
+        part = rows.where(chosen)
+        if not part.isEmpty():
+            part.rdd.map(tuple).saveAsSequenceFile(f"{path}/{version}/{name}")
+    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/{CURRENT}")
 
 
 def read_sequence_file(spark: SparkSession, path: str, key: str = "rec_key", value: str = "rec_value") -> DataFrame:
-    """All records of the SequenceFiles under ``path``, typed by the files' headers."""
-    key_type, value_type = header_types(spark, path + "/text/part-*")
-    records = spark.sparkContext.sequenceFile(path + "/*/part-*")
-    return spark.createDataFrame(records, f"{key} {key_type}, {value} {value_type}")
+    """All current records of the SequenceFiles under ``path``, typed by the files themselves."""
+    files = f"{path}/{spark.read.text(f'{path}/{CURRENT}').first().value}/*/part-*"
+    records = spark.sparkContext.sequenceFile(files) if path_exists(spark, files) else []
+    return spark.createDataFrame(records, f"{key} bigint, {value} string")

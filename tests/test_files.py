@@ -23,6 +23,12 @@ def test_sequence_file_round_trip_keeps_big_keys_and_nulls(spark, scratch):
     assert seqfile.read_sequence_file(spark, path).count() == 2
 
 
+def test_no_records_at_all(spark, scratch):
+    none = spark.createDataFrame([], "k bigint, v string")
+    seqfile.write_sequence_file(none, "k", "v", scratch + "/none")
+    assert seqfile.read_sequence_file(spark, scratch + "/none").count() == 0
+
+
 def test_text_lengths_of_one_to_three_bytes(spark, scratch):
     rows = [(n, "é" * (n // 2)) for n in (0, 126, 128, 254, 256, 65_536, 200_000)]
     path = os.path.join(scratch, "seq")
