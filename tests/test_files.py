@@ -13,9 +13,11 @@ def test_sequence_file_round_trip_keeps_big_keys_and_nulls(spark, scratch):
     seqfile.write_sequence_file(df, "rec_key", "rec_value", path)
     back = seqfile.read_sequence_file(spark, path)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
-    header = open(next(os.path.join(r, f) for r, _, fs in os.walk(path + "/text") for f in fs
-                       if f.startswith("part-")), "rb").read(100)
-    assert b"LongWritable" in header and b"Text" in header
+    headers = {os.path.basename(folder): open(os.path.join(folder, f), "rb").read(100) for folder, _, files in os.walk(path)
+               for f in files if f.startswith("part-") and "records-" in folder}
+    # Every file names the types of its keys and values.
+    assert {name: (b"LongWritable" in h, b"IntWritable" in h, b"io.Text" in h, b"NullWritable" in h) for name, h in headers.items()} == {
+        "small": (False, True, True, False), "large": (True, False, True, False), "small-null": (False, True, False, True)}
     assert back.dtypes == [("rec_key", "bigint"), ("rec_value", "string")]
     with pytest.raises(FileExistsError):
         seqfile.write_sequence_file(df, "rec_key", "rec_value", path)
