@@ -37,6 +37,8 @@ SEPARATOR_ID = 1
 GROUP_PIECES = 3_000
 REPACK_BELOW = 0.97
 WEIGHTS = (1.0, 0.1, 0.1)
+# Texts are tokenized in runs of this size, which keeps a worker's memory low.
+RUN_BYTES = 2 << 20
 
 
 def best_fit(lengths: np.ndarray, max_tokens: int = SEQUENCE_TOKENS, max_documents: int | None = None,
@@ -83,7 +85,7 @@ def document_pieces(docs: DataFrame, vocabulary_file: str, max_tokens: int = SEQ
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(SparkFiles.get(name))
         for part in parts:
-            for first, bounds, ids in tokenizer.encode(part.column(1)):
+            for first, bounds, ids in tokenizer.encode(part.column(1), RUN_BYTES):
                 rows, documents = [], []
                 for row, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:]), first):
                     document = np.append(ids[lo:hi], SEPARATOR_ID).astype("<u4")

@@ -65,8 +65,8 @@ class WordTokenizer:
             self._pool = np.concatenate([self._pool, np.empty(max(self._used, len(self._pool)), np.int32)])
         self._pool[used:self._used] = ids
 
-    def encode(self, texts: pa.StringArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Yield (first row, row bounds, ids) for runs of rows; null texts count as empty.
+    def encode(self, texts: pa.StringArray, run_bytes: int = BATCH_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Yield (first row, row bounds, ids) for runs of rows with about ``run_bytes`` of text; null texts count as empty.
 
         The ids of the run's row i are ``ids[bounds[i]:bounds[i + 1]]``.
         """
@@ -74,7 +74,7 @@ class WordTokenizer:
         first = 0
         while first < len(texts):
             before = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, before + BATCH_BYTES, "right")))
+            last = max(first + 1, int(np.searchsorted(ends, before + run_bytes, "right")))
             yield first, *self._encode_run(pc.fill_null(texts.slice(first, last - first), ""))
             first = last
 
