@@ -10,7 +10,7 @@ with the logarithm of the longest text that has a near twin.
 A group of copies may hold a third of all rows: counting is combined before
 each shuffle, and members find their group by an ordinary equality join, whose
 crowded partitions adaptive execution splits. It can do so because the groups are
-written before the join; small group tables go to every task instead.
+written before the join.
 """
 
 from __future__ import annotations
@@ -46,7 +46,8 @@ def equal_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # First split: where the text ends, and its first bytes.
     shared = rows.groupBy("n_bytes", "digit").count().filter("count > 1").select("n_bytes", "digit", F.lit(True).alias("shared"))
     shared = materialize(shared, "radix-groups")
-    split = rows.join(shared, ["n_bytes", "digit"], "left")
+    # A merge join at every size: what it shuffles grows in proportion, and crowded partitions are split.
+    split = rows.join(shared.hint("merge"), ["n_bytes", "digit"], "left")
     ended = F.col("n_bytes") <= FIRST_BYTES
     split = split.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "n_chars",
