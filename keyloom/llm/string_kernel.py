@@ -7,10 +7,13 @@ set of landmark words (Nyström): a word is described by its similarity to each
 landmark, whitened by the landmarks' similarity to each other, and a linear
 machine is trained on that. Since the kernel is a dot product of subsequence
 weights, the trained machine folds into a single weight per (hashed) subsequence.
+
+The same kernel compares short stretches of text, with whole words in the place of characters.
 """
 
 from __future__ import annotations
 
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +37,13 @@ class WordFeatures(NamedTuple):
         """One value per word for a weight per slot."""
         return np.bincount(self.word, self.weight * weights[self.slot], self.words)
 
+    def take(self, words: np.ndarray) -> WordFeatures:
+        """The features of some different ``words``, numbered in that order."""
+        number = np.full(self.words, -1)
+        number[words] = np.arange(len(words))
+        kept = number[self.word] >= 0
+        return WordFeatures(number[self.word[kept]], self.slot[kept], self.weight[kept], len(words))
+
 
 def word_features(words: list[str]) -> WordFeatures:
     """Subsequence features of ``words``; the edges of a word count as characters."""
@@ -55,6 +65,23 @@ def word_features(words: list[str]) -> WordFeatures:
     return WordFeatures(word, slot, weight / length[word], len(words))
 
 
+def sequence_features(names: list[str], words: np.ndarray, documents: np.ndarray) -> WordFeatures:
+    """Ordered word pairs of the stretch of three words that begins at each place of the texts.
+
+    ``words`` holds the place's word as a number into ``names``, ``documents`` its text; stretches end with the text.
+    """
+    code = np.fromiter((zlib.crc32(name.encode("utf-8", "replace")) for name in names), np.uint64, len(names))[words]
+    found = []
+    for first, second, weight in ((0, 1, 1.0), (1, 2, 1.0), (0, 2, DECAY)):
+        start = np.arange(max(len(words) - second, 0))
+        start = start[documents[start] == documents[start + second]]
+        key = (code[start + first] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(7)) ^ code[start + second]
+        found.append((start, (key * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(46)).astype(np.int64), np.full(len(start), weight)))
+    word, slot, weight = (np.concatenate(column) for column in zip(*found))
+    length = np.sqrt(np.bincount(word, weight**2, len(words)))
+    return WordFeatures(word, slot, weight / length[word], len(words))
+
+
 def word_margins(words: list[str], weights: np.ndarray, offset: float) -> np.ndarray:
     """The machine's verdict on each word, in portions of bounded size: above 0 on one side, below on the other."""
     portions = [word_features(words[k:k + PORTION]).dot(weights) for k in range(0, len(words), PORTION)]

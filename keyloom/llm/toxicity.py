@@ -6,7 +6,14 @@ places are told apart by the neighbouring words, so a passage that was copied in
 many documents counts once. A support vector machine with a gap-tolerant
 subsequence kernel learns what those words have in common against the words of
 clean text, looks again for words it now recognizes in toxic documents, and is
-trained once more. A logistic curve over the most toxic words of a document, fitted
+trained once more.
+
+Insults made of ordinary words are learned from word sequences: a second machine
+compares stretches of three words by the ordered word pairs they share, one word may
+stand between, and is trained on stretches of toxic documents that hold a pair
+which such documents use significantly more often. If there is no such pair, words alone decide.
+
+A logistic curve over the most toxic words and the most toxic stretch of a document, fitted
 on the labels, turns them into a score from 0 to 1.
 
 The model is fitted on a bounded sample of labelled documents; it is small and is
@@ -24,12 +31,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.string_kernel import SLOTS, train_machine, word_features, word_margins
+from keyloom.llm.string_kernel import SLOTS, sequence_features, train_machine, word_features, word_margins
 from keyloom.sources.tables import read_table
 
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1_000, 3_000
 SAMPLE_TEXT_CHARS = 20_000
 CLEAN_WORDS = 12_000
+# At most this many toxic stretches, clean ones, and clean ones that resemble toxic ones train the phrase machine.
+PHRASES = 4_000
 LANDMARKS = 160
 TOP_WORDS = 4
 PORTION_ROWS = 250
@@ -41,10 +50,15 @@ SPELLED = re.compile(r"(?<!\S)(?:\w\s){2,}\w(?!\S)")
 
 
 class Model(NamedTuple):
-    """Weight of each subsequence, offset of a word's margin, and the logistic curve over a document's margins."""
+    """Two machines, each a weight per subsequence and an offset, and the logistic curve over a document's margins.
+
+    ``phrase_weights`` is None if no insult of several words was found.
+    """
 
     weights: np.ndarray
     offset: float
+    phrase_weights: np.ndarray | None
+    phrase_offset: float
     curve: np.ndarray
 
 
@@ -53,18 +67,19 @@ def split_words(text: str) -> list[str]:
     return WORD.findall(SPELLED.sub(lambda m: re.sub(r"\s", "", m[0]), text.lower()))
 
 
-def _document_rows(margins: np.ndarray, documents: np.ndarray, words: np.ndarray, count: int) -> np.ndarray:
-    """Per document its highest word margins and how many different words it has, as inputs of the curve."""
+def _document_rows(margins: np.ndarray, documents: np.ndarray, words: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+    """Per document its highest word margins, its phrase verdict and how many different words it has, as inputs of the curve."""
+    count = len(phrases)
     pairs = np.unique(documents * np.int64(len(margins) or 1) + words)
     documents, words = np.divmod(pairs, len(margins) or 1)
     order = np.lexsort((-margins[words], documents))
     documents, found = documents[order], margins[words][order]
     starts = np.searchsorted(documents, np.arange(count + 1))
     rank = np.arange(len(found)) - starts[documents]
-    rows = np.full((count, TOP_WORDS + 2), -2.0)
+    rows = np.full((count, TOP_WORDS + 3), -2.0)
     top = rank < TOP_WORDS
     rows[documents[top], rank[top]] = np.clip(found[top], -2, 1)
-    rows[:, -2], rows[:, -1] = np.log1p(np.diff(starts)), 1
+    rows[:, -3], rows[:, -2], rows[:, -1] = phrases, np.log1p(np.diff(starts)), 1
     return rows
 
 
@@ -81,9 +96,60 @@ def _fit_curve(rows: np.ndarray, toxic: np.ndarray, penalty: float = 0.1, rounds
     return curve
 
 
-def _places(words: np.ndarray, before: np.ndarray, after: np.ndarray, size: int) -> np.ndarray:
-    """In how many different surroundings each word stands."""
-    return np.bincount(np.unique(np.stack([words, before * np.int64(size) + after]), axis=1)[0], minlength=size)
+def _places(items: np.ndarray, before: np.ndarray, after: np.ndarray, words: int, size: int) -> np.ndarray:
+    """In how many different surroundings each of ``size`` items stands; ``words`` is the number of different words."""
+    around = before * np.int64(words) + after
+    order = np.lexsort((around, items))
+    items, around = items[order], around[order]
+    new = np.append(True, (items[1:] != items[:-1]) | (around[1:] != around[:-1]))[:len(items)]
+    return np.bincount(items[new], minlength=size)
+
+
+def _likelihood_ratio(bad: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How surely toxic text uses something more (or less) than other text does, and whether it does so far more."""
+    usual, seen = bad.sum() / (bad.sum() + good.sum()), np.maximum(bad + good, 1)
+    ratio = bad * np.log(np.maximum(bad, 1) / (seen * usual)) + good * np.log(np.maximum(good, 1) / (seen * (1 - usual)))
+    return ratio, bad * (1 - usual) > 4 * usual * good
+
+
+def _phrase_verdicts(names: list[str], words: np.ndarray, documents: np.ndarray, count: int,
+                     weights: np.ndarray | None, offset: float) -> np.ndarray:
+    """Per document the verdict on its most toxic stretch of words, from 0 (none) to 2."""
+    verdicts = np.zeros(count)
+    if weights is not None:
+        margins = sequence_features(names, words, documents).dot(weights) + offset
+        np.maximum.at(verdicts, documents, np.clip(margins, -1, 1) + 1)
+    return verdicts
+
+
+def _train_phrases(names: list[str], words: np.ndarray, documents: np.ndarray, of_toxic: np.ndarray,
+                   insults: np.ndarray) -> tuple[np.ndarray | None, float]:
+    """The machine over stretches of words; ``insults`` are words that are toxic by themselves."""
+    features = sequence_features(names, words, documents)
+    # A pair's surroundings are the documents' other words next to it, so copied passages count once.
+    near = lambda step: np.take(words, np.arange(len(words)) + step, mode="clip")[features.word]
+    slots, pair = np.unique(features.slot, return_inverse=True)
+    toxic = of_toxic[features.word]
+    bad, good = (_places(pair[own], near(-1)[own], near(3)[own], len(names), len(slots)) for own in (toxic, ~toxic))
+    ratio, odd = _likelihood_ratio(bad, good)
+    plain = ~np.isin(words, insults)
+    whole = plain & np.take(plain, np.arange(len(words)) + 1, mode="clip") & np.take(plain, np.arange(len(words)) + 2, mode="clip")
+    # A pair is counted in two stretches as a rule, so twice the usual evidence is asked for.
+    telling = (odd & (ratio > 2 * np.log(len(slots))))[pair] & toxic & whole[features.word]
+    wanted = np.unique(features.word[telling])
+    if not len(wanted):
+        return None, 0.0
+    rng = np.random.default_rng(0)
+    clean = np.flatnonzero(~of_toxic)
+    # Clean stretches that share a pair with the wanted ones show which pairs are harmless.
+    close = np.intersect1d(features.word[np.isin(features.slot, features.slot[np.isin(features.word, wanted)])], clean)
+    wanted, close = rng.permutation(wanted)[:PHRASES], rng.permutation(close)[:PHRASES]
+    others = np.union1d(close, rng.permutation(clean)[:PHRASES])
+    target = np.repeat([1.0, -1.0], [len(wanted), len(others)])
+    importance = np.repeat([0.5 / len(wanted), 0.5 / len(others)], [len(wanted), len(others)]) * len(target)
+    landmarks = np.concatenate([np.arange(len(wanted))[:LANDMARKS], len(wanted) + rng.permutation(len(others))[:LANDMARKS]])
+    weights, offset = train_machine(features.take(np.concatenate([wanted, others])), target, importance, landmarks)
+    return weights.astype(np.float32), offset
 
 
 def train(texts: list[str], toxic: np.ndarray) -> Model:
@@ -94,20 +160,16 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
     documents = np.repeat(np.arange(len(split)), [len(part) for part in split])
     of_toxic, size = toxic[documents].astype(bool), len(ids)
     before, after = np.append(0, words[:-1])[:len(words)], np.append(words[1:], 0)[:len(words)]
-    bad, good = (_places(words[own], before[own], after[own], size) for own in (of_toxic, ~of_toxic))
-    weights, offset = np.zeros(SLOTS), -2.0
+    bad, good = (_places(words[own], before[own], after[own], size, size) for own in (of_toxic, ~of_toxic))
+    names, weights, offset, phrase_weights, phrase_offset = list(ids), np.zeros(SLOTS), -2.0, None, 0.0
     if bad.any() and good.any():
-        # Log-likelihood ratio of a word's share in toxic text against the average share.
-        usual, seen = bad.sum() / (bad.sum() + good.sum()), np.maximum(bad + good, 1)
-        ratio = bad * np.log(np.maximum(bad, 1) / (seen * usual)) + good * np.log(np.maximum(good, 1) / (seen * (1 - usual)))
-        odd = bad * (1 - usual) > 4 * usual * good
+        ratio, odd = _likelihood_ratio(bad, good)
         insults = np.flatnonzero(odd & (ratio > np.log(size)))
         if not len(insults):
             insults = np.flatnonzero(odd & (ratio == ratio[odd].max(initial=0)))
         rng = np.random.default_rng(0)
         others = rng.permutation(np.setdiff1d(np.flatnonzero(good), insults))[:CLEAN_WORDS]
-        names = list(ids)
-        for _ in range(3):
+        for _ in range(3 if len(insults) else 0):
             chosen = np.concatenate([insults, others])
             target = np.repeat([1.0, -1.0], [len(insults), len(others)])
             importance = np.log1p(np.concatenate([bad[insults], good[others]]))
@@ -120,8 +182,10 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
             insults = np.union1d(insults, found)
             close = np.flatnonzero((margins > -0.5) & (good > 0))
             others = np.setdiff1d(np.union1d(others, close), insults)
-    margins = word_margins(list(ids), weights, offset)
-    return Model(weights.astype(np.float32), offset, _fit_curve(_document_rows(margins, documents, words, len(texts)), toxic))
+        phrase_weights, phrase_offset = _train_phrases(names, words, documents, of_toxic, insults)
+    verdicts = _phrase_verdicts(names, words, documents, len(texts), phrase_weights, phrase_offset)
+    rows = _document_rows(word_margins(names, weights, offset), documents, words, verdicts)
+    return Model(weights.astype(np.float32), offset, phrase_weights, phrase_offset, _fit_curve(rows, toxic))
 
 
 def score_texts(texts: list[str], model: Model) -> np.ndarray:
@@ -130,8 +194,10 @@ def score_texts(texts: list[str], model: Model) -> np.ndarray:
     split = [[ids.setdefault(word, len(ids)) for word in split_words(text)] for text in texts]
     words = np.array([word for part in split for word in part], np.int64)
     documents = np.repeat(np.arange(len(split)), [len(part) for part in split])
-    margins = word_margins(list(ids), model.weights, model.offset)
-    return 1 / (1 + np.exp(-_document_rows(margins, documents, words, len(texts)) @ model.curve))
+    names = list(ids)
+    verdicts = _phrase_verdicts(names, words, documents, len(texts), model.phrase_weights, model.phrase_offset)
+    rows = _document_rows(word_margins(names, model.weights, model.offset), documents, words, verdicts)
+    return 1 / (1 + np.exp(-rows @ model.curve))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
