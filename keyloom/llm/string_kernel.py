@@ -37,13 +37,6 @@ class WordFeatures(NamedTuple):
         """One value per word for a weight per slot."""
         return np.bincount(self.word, self.weight * weights[self.slot], self.words)
 
-    def take(self, words: np.ndarray) -> WordFeatures:
-        """The features of some different ``words``, numbered in that order."""
-        number = np.full(self.words, -1)
-        number[words] = np.arange(len(words))
-        kept = number[self.word] >= 0
-        return WordFeatures(number[self.word[kept]], self.slot[kept], self.weight[kept], len(words))
-
 
 def word_features(words: list[str]) -> WordFeatures:
     """Subsequence features of ``words``; the edges of a word count as characters."""
@@ -65,21 +58,26 @@ def word_features(words: list[str]) -> WordFeatures:
     return WordFeatures(word, slot, weight / length[word], len(words))
 
 
-def sequence_features(names: list[str], words: np.ndarray, documents: np.ndarray) -> WordFeatures:
-    """Ordered word pairs of the stretch of three words that begins at each place of the texts.
+def word_codes(names: list[str]) -> np.ndarray:
+    """A number for each word that is the same in every text."""
+    return np.fromiter((zlib.crc32(name.encode("utf-8", "replace")) for name in names), np.uint64, len(names))
+
+
+def sequence_features(codes: np.ndarray, words: np.ndarray, documents: np.ndarray, starts: np.ndarray) -> WordFeatures:
+    """Ordered word pairs of the stretches of three words that begin at ``starts``.
 
-    ``words`` holds the place's word as a number into ``names``, ``documents`` its text; stretches end with the text.
+    ``words`` holds the word at each place as a number into ``codes``, ``documents`` the place's text; stretches end with the text.
     """
-    code = np.fromiter((zlib.crc32(name.encode("utf-8", "replace")) for name in names), np.uint64, len(names))[words]
     found = []
     for first, second, weight in ((0, 1, 1.0), (1, 2, 1.0), (0, 2, DECAY)):
-        start = np.arange(max(len(words) - second, 0))
-        start = start[documents[start] == documents[start + second]]
-        key = (code[start + first] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(7)) ^ code[start + second]
-        found.append((start, (key * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(46)).astype(np.int64), np.full(len(start), weight)))
+        number = np.flatnonzero(starts < len(words) - second)
+        number = number[documents[starts[number]] == documents[starts[number] + second]]
+        start = starts[number]
+        key = (codes[words[start + first]] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(7)) ^ codes[words[start + second]]
+        found.append((number, (key * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(46)).astype(np.int64), np.full(len(start), weight)))
     word, slot, weight = (np.concatenate(column) for column in zip(*found))
-    length = np.sqrt(np.bincount(word, weight**2, len(words)))
-    return WordFeatures(word, slot, weight / length[word], len(words))
+    length = np.sqrt(np.bincount(word, weight**2, len(starts)))
+    return WordFeatures(word, slot, weight / length[word], len(starts))
 
 
 def word_margins(words: list[str], weights: np.ndarray, offset: float) -> np.ndarray:

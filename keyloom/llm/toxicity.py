@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.string_kernel import SLOTS, sequence_features, train_machine, word_features, word_margins
+from keyloom.llm.string_kernel import SLOTS, sequence_features, train_machine, word_codes, word_features, word_margins
 from keyloom.sources.tables import read_table
 
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1_000, 3_000
@@ -42,6 +42,7 @@ PHRASES = 4_000
 LANDMARKS = 160
 TOP_WORDS = 4
 PORTION_ROWS = 250
+PORTION_PLACES = 100_000
 THRESHOLD = 0.7
 # Letters and digits, with marks between them: an insult with marks put in stays one word.
 WORD = re.compile(r"[^\W_]+(?:[^\w\s]+[^\W_]+)*")
@@ -105,9 +106,9 @@ def _places(items: np.ndarray, before: np.ndarray, after: np.ndarray, words: int
     return np.bincount(items[new], minlength=size)
 
 
-def _likelihood_ratio(bad: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How surely toxic text uses something more (or less) than other text does, and whether it does so far more."""
-    usual, seen = bad.sum() / (bad.sum() + good.sum()), np.maximum(bad + good, 1)
+def _likelihood_ratio(bad: np.ndarray, good: np.ndarray, usual: float) -> tuple[np.ndarray, np.ndarray]:
+    """How surely toxic text's share in something is not the ``usual`` one, and whether it is far larger."""
+    seen = np.maximum(bad + good, 1)
     ratio = bad * np.log(np.maximum(bad, 1) / (seen * usual)) + good * np.log(np.maximum(good, 1) / (seen * (1 - usual)))
     return ratio, bad * (1 - usual) > 4 * usual * good
 
@@ -117,38 +118,59 @@ def _phrase_verdicts(names: list[str], words: np.ndarray, documents: np.ndarray,
     """Per document the verdict on its most toxic stretch of words, from 0 (none) to 2."""
     verdicts = np.zeros(count)
     if weights is not None:
-        margins = sequence_features(names, words, documents).dot(weights) + offset
-        np.maximum.at(verdicts, documents, np.clip(margins, -1, 1) + 1)
+        codes = word_codes(names)
+        for first in range(0, len(words), PORTION_PLACES):
+            starts = np.arange(first, min(first + PORTION_PLACES, len(words)))
+            margins = sequence_features(codes, words, documents, starts).dot(weights) + offset
+            np.maximum.at(verdicts, documents[starts], np.clip(margins, -1, 1) + 1)
     return verdicts
 
 
+def _common_pairs(codes: np.ndarray, words: np.ndarray, documents: np.ndarray, places: np.ndarray,
+                  wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where stretches from ``places`` hold a pair whose slot is ``wanted``, and the slot; found in portions of bounded size."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for first in range(0, len(places), PORTION_PLACES):
+        starts = places[first:first + PORTION_PLACES]
+        features = sequence_features(codes, words, documents, starts)
+        kept = wanted[features.slot]
+        found.append((starts[features.word[kept]], features.slot[kept]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _train_phrases(names: list[str], words: np.ndarray, documents: np.ndarray, of_toxic: np.ndarray,
-                   insults: np.ndarray) -> tuple[np.ndarray | None, float]:
-    """The machine over stretches of words; ``insults`` are words that are toxic by themselves."""
-    features = sequence_features(names, words, documents)
-    # A pair's surroundings are the documents' other words next to it, so copied passages count once.
-    near = lambda step: np.take(words, np.arange(len(words)) + step, mode="clip")[features.word]
-    slots, pair = np.unique(features.slot, return_inverse=True)
-    toxic = of_toxic[features.word]
-    bad, good = (_places(pair[own], near(-1)[own], near(3)[own], len(names), len(slots)) for own in (toxic, ~toxic))
-    ratio, odd = _likelihood_ratio(bad, good)
-    plain = ~np.isin(words, insults)
-    whole = plain & np.take(plain, np.arange(len(words)) + 1, mode="clip") & np.take(plain, np.arange(len(words)) + 2, mode="clip")
-    # A pair is counted in two stretches as a rule, so twice the usual evidence is asked for.
-    telling = (odd & (ratio > 2 * np.log(len(slots))))[pair] & toxic & whole[features.word]
-    wanted = np.unique(features.word[telling])
+                   insults: np.ndarray, usual: float) -> tuple[np.ndarray | None, float]:
+    """The machine over stretches of words.
+
+    ``insults`` are words that are toxic by themselves, ``usual`` is the share of toxic text in all places.
+    """
+    codes, toxic, clean = word_codes(names), np.flatnonzero(of_toxic), np.flatnonzero(~of_toxic)
+    seen = np.zeros(SLOTS, np.int64)
+    for first in range(0, len(toxic), PORTION_PLACES):
+        seen += np.bincount(sequence_features(codes, words, documents, toxic[first:first + PORTION_PLACES]).slot, minlength=SLOTS)
+    # A pair is counted in two stretches as a rule, so twice the evidence that a word needs is asked for.
+    evidence = 2 * np.log(SLOTS)
+    # Rarer pairs could not reach it even if no clean text had them.
+    often = seen * -np.log(usual) > evidence
+    around = lambda place, step: np.take(words, place + step, mode="clip")
+    pairs = [_common_pairs(codes, words, documents, places, often) for places in (toxic, clean)]
+    bad, good = (_places(slot, around(place, -1), around(place, 3), len(names), SLOTS) for place, slot in pairs)
+    ratio, odd = _likelihood_ratio(bad, good, usual)
+    (place, slot), (clean_place, clean_slot) = pairs
+    plain = ~np.isin(np.stack([around(place, step) for step in range(3)]), insults).any(axis=0)
+    wanted = np.unique(place[(odd & (ratio > evidence))[slot] & plain])
     if not len(wanted):
         return None, 0.0
     rng = np.random.default_rng(0)
-    clean = np.flatnonzero(~of_toxic)
     # Clean stretches that share a pair with the wanted ones show which pairs are harmless.
-    close = np.intersect1d(features.word[np.isin(features.slot, features.slot[np.isin(features.word, wanted)])], clean)
+    close = np.unique(clean_place[np.isin(clean_slot, slot[np.isin(place, wanted)])])
     wanted, close = rng.permutation(wanted)[:PHRASES], rng.permutation(close)[:PHRASES]
-    others = np.union1d(close, rng.permutation(clean)[:PHRASES])
+    others = np.union1d(close, rng.choice(clean, PHRASES))
     target = np.repeat([1.0, -1.0], [len(wanted), len(others)])
     importance = np.repeat([0.5 / len(wanted), 0.5 / len(others)], [len(wanted), len(others)]) * len(target)
     landmarks = np.concatenate([np.arange(len(wanted))[:LANDMARKS], len(wanted) + rng.permutation(len(others))[:LANDMARKS]])
-    weights, offset = train_machine(features.take(np.concatenate([wanted, others])), target, importance, landmarks)
+    features = sequence_features(codes, words, documents, np.concatenate([wanted, others]))
+    weights, offset = train_machine(features, target, importance, landmarks)
     return weights.astype(np.float32), offset
 
 
@@ -163,7 +185,8 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
     bad, good = (_places(words[own], before[own], after[own], size, size) for own in (of_toxic, ~of_toxic))
     names, weights, offset, phrase_weights, phrase_offset = list(ids), np.zeros(SLOTS), -2.0, None, 0.0
     if bad.any() and good.any():
-        ratio, odd = _likelihood_ratio(bad, good)
+        usual = bad.sum() / (bad.sum() + good.sum())
+        ratio, odd = _likelihood_ratio(bad, good, usual)
         insults = np.flatnonzero(odd & (ratio > np.log(size)))
         if not len(insults):
             insults = np.flatnonzero(odd & (ratio == ratio[odd].max(initial=0)))
@@ -182,7 +205,7 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
             insults = np.union1d(insults, found)
             close = np.flatnonzero((margins > -0.5) & (good > 0))
             others = np.setdiff1d(np.union1d(others, close), insults)
-        phrase_weights, phrase_offset = _train_phrases(names, words, documents, of_toxic, insults)
+        phrase_weights, phrase_offset = _train_phrases(names, words, documents, of_toxic, insults, usual)
     verdicts = _phrase_verdicts(names, words, documents, len(texts), phrase_weights, phrase_offset)
     rows = _document_rows(word_margins(names, weights, offset), documents, words, verdicts)
     return Model(weights.astype(np.float32), offset, phrase_weights, phrase_offset, _fit_curve(rows, toxic))
