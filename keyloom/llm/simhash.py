@@ -82,7 +82,8 @@ def _signed(value: int) -> int:
 def linked_codes(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs (``a`` < ``b``) of distinct codes that differ in 1 to ``max_bits`` bits."""
     variants = _variants(codes, _segments(max_bits))
-    a, b = variants.alias("a"), variants.alias("b")
+    # Spark takes the variants for as small as the codes, though there are 64 of each; merging keeps them out of the driver.
+    a, b = variants.alias("a"), variants.hint("merge").alias("b")
     differing = F.col("a.code").bitwiseXOR(F.col("b.code"))
     # Equal segments agree in every variant; they count where the first bit is left out.
     once = (F.getbit(differing, F.col("a.gap")) == 1) | F.col("a.gap").isin([lo for lo, _ in _segments(max_bits)])

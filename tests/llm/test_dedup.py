@@ -78,6 +78,12 @@ def test_every_pair_within_the_distance_is_linked(spark):
     assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & mask).bit_count() <= 4}
 
 
+def test_variants_are_not_broadcast(spark, capsys):
+    simhash.linked_codes(spark.range(1000).selectExpr("xxhash64(id) AS code")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, 7), (3, 900), (900, 5), (3, 900), (None, 1)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
