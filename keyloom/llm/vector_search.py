@@ -143,7 +143,9 @@ def exact_top_k(candidates: DataFrame, queries: DataFrame, k: int = 10, id_col:
 
     # Dealing by row number keeps shards even, whatever repeats.
     deal = lambda n: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
-    trees = materialize(found.withColumn("shard", deal(shards)).groupBy("shard").applyInPandas(build, "shard int, tree binary"), "trees")
+    # As many partitions as shards, as the search takes its tasks from the files written here.
+    trees = materialize(found.withColumn("shard", deal(shards)).repartition(shards, "shard")
+                        .groupBy("shard").applyInPandas(build, "shard int, tree binary"), "trees")
     waiting = materialize(asked.withColumn("block", deal(blocks)).groupBy("block").applyInPandas(gather, "block int, queries binary"), "queries")
 
     def first_search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -165,7 +167,8 @@ def exact_top_k(candidates: DataFrame, queries: DataFrame, k: int = 10, id_col:
     # Every block of queries starts in one shard, then goes to all of them.
     first = F.pmod("block", F.lit(shards)).alias("shard")
     ready = materialize(waiting.select("*", first).join(trees, "shard").mapInPandas(first_search, "block int, queries binary"), "queries")
-    pairs = ready.select("queries", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")).join(trees, "shard")
+    # A cross join holds each block once, not once per shard.
+    pairs = trees.select("tree").crossJoin(ready.select("queries"))
     matches = pairs.mapInPandas(full_search, "row bigint, query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     return matches.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -47,6 +47,17 @@ def test_repeated_queries_each_get_all_matches(spark):
     assert got == [(rank, 8 - rank) for rank in range(1, 5) for _ in range(2)]
 
 
+def test_query_blocks_are_not_repeated_per_shard(spark, monkeypatch, capsys):
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 5)
+    table = spark.range(40).selectExpr("id AS vec_id", "array(CAST(id AS double)) AS embedding")
+    found = vector_search.exact_top_k(table, table.where("vec_id % 10 = 0"), k=3)
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "MapInPandas" in plan and "explode" not in plan
+    assert found.count() == 12
+
+
 def test_pipeline_keeps_clean_documents_once(spark, scratch):
     rnd = random.Random(4)
     word = lambda: "".join(rnd.choice(["ta", "mo", "ri", "se", "lu", "ven"]) for _ in range(3))
