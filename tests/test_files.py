@@ -65,3 +65,21 @@ def test_line_files_round_trip_and_compaction(spark, scratch):
     assert sorted(r.value for r in text.collect()) == ["", "  ", "only", "x", "y\r", "z"]
     written = [f for f in os.listdir(os.path.join(scratch, "dst")) if f.startswith("part-")]
     assert 1 <= len(written) <= 2
+
+
+def test_line_files_of_any_name_keep_every_line(spark, scratch):
+    names = ["007", "2026-01-01", "a b+c%2F=d", "é:[x]^{y}", "q\"'*?#\\", None]
+    tables = [line_table(spark, [f"{i}", "", "\u00e9"], file=name, start_id=10 * i) for i, name in enumerate(names)]
+    df = tables[0]
+    for table in tables[1:]:
+        df = df.unionByName(table)
+    path = os.path.join(scratch, "with space")
+    lines.write_line_files(df, path)
+    want = sorted(((name, n, line) for i, name in enumerate(names) for n, line in enumerate([f"{i}", "", "\u00e9"], 1)), key=repr)
+    assert sorted(map(tuple, lines.read_lines(spark, path).collect()), key=repr) == want
+    # Small files are written without a checksum file each, which Spark's own writer adds.
+    assert not [f for folder, _, files in os.walk(path) for f in files if "file=" in folder and f.endswith(".crc")]
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        lines.write_line_files(df, path)
+    lines.write_line_files(tables[0], path, overwrite=True)
+    assert lines.read_lines(spark, path).count() == 3
