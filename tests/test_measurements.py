@@ -50,3 +50,11 @@ def test_reasons_are_first_defect(spark):
                                                    "1,101,5", "1,101,5,2026-02-30T00:00:00",
                                                    "1,101,5,2026-01-01T00:00:00,extra"])).collect()
     assert [r.reason for r in rows] == ["blank", "too_few_fields", "bad_value", "bad_value", "no_time", "no_time", "ok"]
+
+
+def test_a_line_is_split_once_whatever_is_asked_of_it(spark, capsys):
+    source = line_table(spark, FIXTURE)
+    for rows in (m.valid_measurements(source).where("event_time IS NOT NULL"), m.parse_measurements(source).where(F.col("reason") == m.OK)):
+        assert [(r.station, r.value) for r in rows.collect()] == [("01", 7.0)]
+        rows.explain()
+        assert capsys.readouterr().out.count("split(") == 1
