@@ -83,3 +83,17 @@ def test_line_files_of_any_name_keep_every_line(spark, scratch):
         lines.write_line_files(df, path)
     lines.write_line_files(tables[0], path, overwrite=True)
     assert lines.read_lines(spark, path).count() == 3
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, scratch):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, context = spark.conf.get(setting), spark.sparkContext
+    many = spark.range(100).selectExpr("id AS line_id", "concat('f', id) AS file", "1 AS line_no", "'x' AS line")
+    lines.write_line_files(many, scratch + "/many")
+    context.setJobGroup("listing", "listing")
+    found = lines.read_lines(spark, scratch + "/many")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= lines.LISTING_TASKS_PER_CORE * context.defaultParallelism
+    assert found.count() == 100 and spark.conf.get(setting) == before
