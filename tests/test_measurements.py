@@ -3,6 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from keyloom.functions.parse import to_local_timestamp
 from keyloom.operators import aggregates
 from keyloom.sources import measurements as m
 from tests.conftest import line_table
@@ -58,3 +59,19 @@ def test_a_line_is_split_once_whatever_is_asked_of_it(spark, capsys):
         assert [(r.station, r.value) for r in rows.collect()] == [("01", 7.0)]
         rows.explain()
         assert capsys.readouterr().out.count("split(") == 1
+
+
+def test_numbers_are_matched_once_and_times_only_where_needed(spark, capsys):
+    source = line_table(spark, FIXTURE)
+    m.parse_measurements(source).where(F.col("reason") == m.OK).explain()
+    assert capsys.readouterr().out.count("[eE]") == 1
+    m.malformed_measurements(source).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("[eE]") == 1 and "timestamp" not in plan
+
+
+def test_local_times_are_exact_or_null(spark):
+    times = {"2026-01-31T23:59:59": "2026-01-31 23:59:59", "2026-01-31T23:59:60": "2026-02-01 00:00:00", "0000-02-29T12:00:00": "0000-02-29 12:00:00",
+             "2026-02-30T00:00:00": None, "2026-01-01T24:00:00": None, "2026-01-01T00:00:61": None, "2026-01-01T00:00:00Z": None, " 2026-01-01T00:00:00": None}
+    rows = spark.createDataFrame([(text,) for text in times], "text string").select("text", to_local_timestamp(F.col("text")).cast("string"))
+    assert {text: time for text, time in rows.collect()} == times
